@@ -54,7 +54,9 @@ def write_table(df: DataFrame, name: str, location: str, partition_by: tuple[str
     spark.catalog.createTable(name, path=location, source="parquet")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return spark.read.parquet(location).select(*df.columns)
+    # Read back with the declared schema: partition values such as state code "01"
+    # must stay text, not be inferred as numbers.
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
 def write_by_state(df: DataFrame, location: str, state_column: str = "state_code") -> None:
