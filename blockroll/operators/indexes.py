@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockroll.functions.growth import index_expressions
-from blockroll.operators.joins import broadcast_if_small
 from blockroll.operators.ranking import national_percentiles
 from blockroll.specs import INDEX_INPUTS, NO_CBSA_LABEL, PERCENTILE_METRICS
 
@@ -25,6 +24,9 @@ METRICS = tuple(m for _, m in INDEX_INPUTS)
 class Parent:
     """A parent area table and how the child finds its row.
 
+    Parent tables should already be marked for broadcast after a size check
+    (:func:`blockroll.operators.joins.broadcast_if_small`).
+
     ``child_key`` is an expression on the child; ``parent_key`` the parent's key column
     (None for the single national row). ``null_safe`` lets a null child key match the
     parent's null-key row (the pooled CBSA remainder).
@@ -47,7 +49,7 @@ def attach_parent(child: DataFrame, parent: Parent) -> DataFrame:
         joined = child.crossJoin(p)
     else:
         kname = f"{prefix}key"
-        p = broadcast_if_small(parent.table.select(F.col(parent.parent_key).alias(kname), *cols))
+        p = parent.table.select(F.col(parent.parent_key).alias(kname), *cols)
         ck = f"_ck_{parent.suffix}"
         c = child.withColumn(ck, parent.child_key)
         cond = c[ck].eqNullSafe(p[kname]) if parent.null_safe else (c[ck] == p[kname])

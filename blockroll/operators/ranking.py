@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockroll.functions.growth import nan_to_null
+from blockroll.operators.joins import BROADCAST_ROW_LIMIT
 from blockroll.specs import PERCENTILE_METRICS
 
 
@@ -28,12 +29,19 @@ def _bucket_of(value: Column, bounds: list[float]) -> Column:
     return pick(0, len(bounds))
 
 
-def value_ranks(df: DataFrame, metrics: tuple[tuple[str, str], ...], buckets: int | None = None) -> DataFrame:
+# Distinct values one window task ranks; more rows than this are cut into buckets.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for ranking ``rows`` rows: one when a single task can sort them."""
+    return max(1, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
+
+
+def value_ranks(df: DataFrame, metrics: tuple[tuple[str, str], ...], buckets: int) -> DataFrame:
     """(metric, value, rank) for every distinct non-null, non-NaN value of each metric
     column, where rank = 1 + number of rows with a smaller value of that metric."""
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("metric"), nan_to_null(F.col(col).cast("double")).alias("value"))
         for name, col in metrics])).alias("s")).select("s.*").where(F.col("value").isNotNull())
@@ -61,15 +69,19 @@ def value_ranks(df: DataFrame, metrics: tuple[tuple[str, str], ...], buckets: in
 
 
 def national_percentiles(df: DataFrame, metrics: tuple[tuple[str, str], ...] = PERCENTILE_METRICS,
-                         buckets: int | None = None) -> DataFrame:
+                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds one percentile column per (output, metric): ceil(rank / N * 100) as int.
 
     rank = 1 + rows with a smaller value (ties share the lowest rank); N = all rows of
     ``df``, including rows whose metric is null or NaN, which get a null percentile.
+    ``df`` should be a stored table or cheap to recompute: it is counted once first.
     """
-    ranks = value_ranks(df, metrics, buckets)
-    total = df.agg(F.count("*").alias("_N"))
-    out = df.crossJoin(F.broadcast(total))
+    n = df.count()
+    ranks = value_ranks(df, metrics, bucket_count(n, rows_per_bucket))
+    if n <= BROADCAST_ROW_LIMIT:
+        # At most n distinct values per metric: small enough to broadcast.
+        ranks = F.broadcast(ranks)
+    out = df.withColumn("_N", F.lit(n))
     for name, col in metrics:
         r = ranks.where(F.col("metric") == name).select(F.col("value").alias(f"_v_{name}"),
                                                          F.col("rank").alias(f"_r_{name}"))

@@ -22,12 +22,14 @@ TOTALS = (*MEASURES, "block_recs")
 
 def with_level_keys(blocks: DataFrame, bridge: DataFrame) -> DataFrame:
     """Adds the prefix keys of the rollup id (block_group, tract, co_fips) and cbsa23,
-    the CBSA of the block's county (null for counties outside any CBSA or null ids)."""
+    the CBSA of the block's county (null for counties outside any CBSA or null ids).
+
+    ``bridge`` (one row per county) should be marked for broadcast after a size check.
+    """
     keyed = blocks.withColumns({
         lv.key: F.substring("block_geoid", 1, lv.prefix) for lv in LEVELS if lv.prefix is not None
     })
-    cbsa = broadcast_if_small(bridge.select(F.col("county").alias("co_fips"), "cbsa23"))
-    return keyed.join(cbsa, "co_fips", "left")
+    return keyed.join(bridge.select(F.col("county").alias("co_fips"), "cbsa23"), "co_fips", "left")
 
 
 def _grouping_columns(level: Level) -> list[str]:

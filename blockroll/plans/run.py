@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from blockroll.operators import assignment, blocks, crosswalks, names, rollups
 from blockroll.operators.indexes import PCTL_COLUMNS, Parent, area_indexes, index_columns
+from blockroll.operators.joins import broadcast_if_small
 from blockroll.sources.sinks import checkpoint_root, write_table
 from blockroll.sources.tables import InputTables
 from blockroll.specs import GROWTH_COLUMNS, MEASURES
@@ -48,6 +49,7 @@ class HousingRun:
         self.inputs = inputs
         self.out_dir = out_dir.rstrip("/")
         self._stored: dict[str, DataFrame] = {}
+        self._parents: dict[str, DataFrame] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, out_dir: str | None = None) -> "HousingRun":
@@ -94,12 +96,16 @@ class HousingRun:
     def levels(self) -> DataFrame:
         """All rollup levels from one pass over the stored block table."""
         def build():
-            keyed = rollups.with_level_keys(self.block_table(), self.cbsa_bridge())
+            keyed = rollups.with_level_keys(self.block_table(), self.small_bridge())
             return rollups.rollup_levels(keyed)
         return self.store("hu_levels", build, partition_by=("level",))
 
     def rollup(self, level: str) -> DataFrame:
-        """A level's table with growth, keyed as published."""
+        """A level's published table (stored once per run)."""
+        return self.published(level)
+
+    def level_plan(self, level: str) -> DataFrame:
+        """A level's table with growth, computed from the stored rollup levels."""
         lv = self.levels()
         if level == "county":
             base = rollups.level_table(lv, "county")
@@ -113,7 +119,7 @@ class HousingRun:
         return rollups.level_table(lv, level)
 
     def urban_area_totals(self) -> DataFrame:
-        return rollups.merge_across_states(self.rollup("ua").select("state_code", "ua", *TOTALS), "ua")
+        return rollups.merge_across_states(self.level_plan("ua").select("state_code", "ua", *TOTALS), "ua")
 
     # -- ZCTA assignment ------------------------------------------------------------
     def zcta_to_county(self, ties: str = "drop") -> DataFrame:
@@ -129,23 +135,22 @@ class HousingRun:
             raise KeyError(level)
         return self.store(f"{level}_indexes", lambda: self._build_indexes(level))
 
-    def _parents(self) -> dict[str, DataFrame]:
-        return {
-            "cbsa": self.rollup("cbsa"),
-            "county": self.rollup("county"),
-            "state": self.rollup("state"),
-            "us": self.rollup("us"),
-        }
+    def parent(self, level: str) -> DataFrame:
+        """A parent level (county, state, cbsa, us) as a stored table, marked for
+        broadcast once its size is checked (parents are bounded by US geography)."""
+        if level not in self._parents:
+            self._parents[level] = broadcast_if_small(self.published(level))
+        return self._parents[level]
 
     def _build_indexes(self, level: str) -> DataFrame:
-        p = self._parents()
+        p = {lv: self.parent(lv) for lv in ("cbsa", "county", "state", "us")}
         pct = PCTL_COLUMNS
         if level in ("block_group", "tract"):
             child = self.rollup(level)
-            bridge = self.cbsa_bridge().select(F.col("county").alias("county_fips"), "cbsa23")
+            bridge = self.small_bridge().select(F.col("county").alias("county_fips"), "cbsa23")
             child = (child.withColumn("county_fips", F.substring(level, 1, 5))
                      .withColumn("state_fips", F.substring(level, 1, 2))
-                     .join(F.broadcast(bridge), "county_fips", "left"))
+                     .join(bridge, "county_fips", "left"))
             parents = [
                 Parent("cbsa", p["cbsa"], F.col("cbsa23"), "cbsa23", null_safe=True),
                 Parent("county", p["county"], F.col("county_fips"), "co_fips"),
@@ -156,9 +161,9 @@ class HousingRun:
                    "state_fips", *index_columns("state"), *index_columns("us"), *pct]
             return area_indexes(child, parents, [level], out, cbsa_column="cbsa23")
         if level == "county":
-            bridge = self.cbsa_bridge().select(F.col("county").alias("co_fips"), "cbsa23")
+            bridge = self.small_bridge().select(F.col("county").alias("co_fips"), "cbsa23")
             child = (self.rollup("county").withColumn("state_fips", F.substring("co_fips", 1, 2))
-                     .join(F.broadcast(bridge), "co_fips", "left"))
+                     .join(bridge, "co_fips", "left"))
             parents = [
                 Parent("cbsa", p["cbsa"], F.col("cbsa23"), "cbsa23", null_safe=True),
                 Parent("state", p["state"], F.col("state_fips"), "state_code"),
@@ -187,14 +192,18 @@ class HousingRun:
         """Writes every published table of the run and returns them by level name."""
         out = {"block": self.block_table()}
         for level in ("block_group", "tract", "county", "zcta", "cousub", "place", "ua", "state", "us", "cbsa"):
-            out[level] = self._publish(level)
+            out[level] = self.published(level)
         for level in INDEX_LEVELS:
             out[f"{level}_indexes"] = self.indexes(level)
         return out
 
-    def _publish(self, level: str) -> DataFrame:
-        name = TABLE_NAMES[level]
-        if name not in self._stored:
-            self._stored[name] = write_table(self.rollup(level), name, f"{self.out_dir}/{name}")
-        return self._stored[name]
+    def published(self, level: str) -> DataFrame:
+        """A level's table, written once as its published table."""
+        return self.store(level, lambda: self.level_plan(level))
+
+    def small_bridge(self) -> DataFrame:
+        """The county->CBSA bridge marked for broadcast after a size check."""
+        if "bridge" not in self._parents:
+            self._parents["bridge"] = broadcast_if_small(self.cbsa_bridge())
+        return self._parents["bridge"]
 
