@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -35,6 +36,10 @@ def _norm(v):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, int) and not isinstance(v, bool):
         return ("num", float(v))
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return ("val", v.isoformat())
     return ("val", str(v))
 
 
