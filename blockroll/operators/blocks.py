@@ -34,9 +34,12 @@ def collapse_block_parts(block_counts: DataFrame, vintages: tuple[Vintage, ...]
     distinct raw ids over all vintages, a null id counting as one; rows with a null id
     form one null block per state.
     """
-    lines = counts.kept_lines(block_counts, vintages).withColumn(BLOCK_ID, F.substring("block_geoid", 1, 15))
+    raw = counts.kept_lines(block_counts, vintages).select(*counts.RAW_COLUMNS)
     # One exchange: everything downstream is keyed by (a superset of) the block id.
-    lines = lines.repartition(BLOCK_ID).dropDuplicates(list(counts.RAW_COLUMNS) + [BLOCK_ID])
+    # Exact repeats are removed on the raw columns alone, a hash aggregation on keys.
+    lines = (raw.withColumn(BLOCK_ID, F.substring("block_geoid", 1, 15)).repartition(BLOCK_ID).distinct()
+             .withColumns({"state_code": F.substring("file_name", 1, 2),
+                           "vintage": counts.vintage_of(F.col("file_name"), vintages)}))
     lines = counts.parsed(lines)
     aggs = []
     for v in vintages:
