@@ -15,6 +15,9 @@ from blockroll.operators import assignment, names
 from blockroll.plans import quality, reports
 from blockroll.plans.run import HousingRun
 from blockroll.sources.sinks import write_csv, write_table
+from blockroll.specs import MEASURES, VINTAGES, Vintage
+from blockroll.streaming.ingest import StateVintageTotals, run_block_ingest, run_state_vintage_totals
+from blockroll.streaming.upsert import BlockStore
 
 
 def _run(spark: SparkSession, source_dir: str) -> HousingRun:
@@ -272,6 +275,63 @@ def level_total_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.level_total_conservation(_run(spark, source_dir))
 
 
+# -- incremental and streaming maintenance --------------------------------------------
+
+def incremental_vintage_merge(spark: SparkSession, source_dir: str, location: str | None = None,
+                              initial: tuple[Vintage, ...] = VINTAGES[:-1], merged: Vintage = VINTAGES[-1]
+                              ) -> DataFrame:
+    """Merges a newly delivered vintage into an existing block table by upsert.
+
+    The block table under ``location`` (default: the run's folder) starts from the
+    ``initial`` vintages; the ``merged`` vintage's lines are then upserted: blocks it
+    touches are recomputed, new blocks are inserted with zeros for earlier vintages,
+    and untouched state slices are not rewritten. The level rollups are refreshed from
+    the merged table. Running it again changes nothing.
+    """
+    run = _run(spark, source_dir)
+    loc = location or f"{run.out_dir}/incremental"
+    store = BlockStore(spark, loc, run.lookups())
+    raw = run.inputs.block_counts
+    store.upsert(raw, "initial", initial)
+    store.upsert(raw, f"vintage_{merged.stamp}", (merged,))
+    merged_blocks = store.blocks()
+    refreshed = HousingRun.over_blocks(spark, run.inputs, f"{loc}/rollups", merged_blocks)
+    for level in ("block_group", "tract", "county", "zcta", "cousub", "place", "ua", "state", "us", "cbsa"):
+        refreshed.published(level)
+    return merged_blocks.select(*INCREMENTAL_COLUMNS)
+
+
+INCREMENTAL_COLUMNS = ("state_code", "block_geoid_2020", *MEASURES, "block_part_recs")
+
+
+def block_ingest_stream(spark: SparkSession, source_dir: str, landing: str, location: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keeps the block table under ``location`` current with the count files arriving
+    under ``landing``, and returns it.
+
+    Each call processes every file not yet seen and stops; progress is checkpointed
+    under ``location``, so calls can be repeated as deliveries arrive (or after a
+    failure) without losing or double counting lines. Lookups come from
+    ``source_dir``.
+    """
+    store = BlockStore(spark, location, _run(spark, source_dir).lookups())
+    run_block_ingest(spark, landing, store, f"{location.rstrip('/')}/_stream_checkpoint", max_files_per_trigger)
+    return store.blocks().select(*STREAM_BLOCK_COLUMNS)
+
+
+STREAM_BLOCK_COLUMNS = ("state_code", "block_geoid_2020", "block_geoid", *MEASURES, "block_part_recs")
+
+
+def state_vintage_totals_stream(spark: SparkSession, landing: str, location: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running housing and group-quarters totals per state and vintage over the count
+    files arriving under ``landing``; restartable like :func:`block_ingest_stream`."""
+    totals = StateVintageTotals(spark, location)
+    run_state_vintage_totals(spark, landing, totals, f"{location.rstrip('/')}/_stream_checkpoint",
+                             max_files_per_trigger)
+    return totals.current()
+
+
 def fastest_growing_counties_flagship(spark: SparkSession, source_dir: str) -> DataFrame:
     """The counties that grew fastest since 2020, with their indexes against state and nation."""
     top = fastest_growing_counties(spark, source_dir, min_base=1000, k=10)

@@ -263,3 +263,7 @@ z2s AS (SELECT DISTINCT substr(county_fips_code, 1, 2) AS state_fips, zcta FROM
 SELECT c.zcta_20, {_idx('c', 'pst', 'st')}, {_idx('c', 'pus', 'us')}, {_PCTLS}
 FROM zt_g c LEFT JOIN z2s ON z2s.zcta = c.zcta_20 LEFT JOIN st_g pst ON pst.state_code = z2s.state_fips
 CROSS JOIN us_g pus"""
+
+# The merged table after an incremental vintage merge: the block table's key and measures.
+INCREMENTAL_VINTAGE_MERGE_SQL = (f"SELECT state_code, block_geoid_2020, {_MEASURES}, block_part_recs "
+                                 f"FROM ({BLOCK_TABLE_SQL})")

@@ -51,6 +51,14 @@ class HousingRun:
         self._stored: dict[str, DataFrame] = {}
         self._parents: dict[str, DataFrame] = {}
 
+    @classmethod
+    def over_blocks(cls, spark: SparkSession, inputs: InputTables, out_dir: str, blocks_: DataFrame) -> "HousingRun":
+        """A run whose block table is ``blocks_`` (maintained elsewhere, for example
+        by upserts); its rollups and indexes are built from that table."""
+        run = cls(spark, inputs, out_dir)
+        run._stored["block"] = blocks_
+        return run
+
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, out_dir: str | None = None) -> "HousingRun":
         """The run over a folder of input tables; one per session, source and output."""
@@ -85,6 +93,13 @@ class HousingRun:
     def cbsa_bridge(self) -> DataFrame:
         return self.store("county_to_cbsa", lambda: names.county_cbsa_bridge(self.inputs.county_cbsa))
 
+    def lookups(self) -> "Lookups":
+        """The geographic lookups of the block table, for incremental maintenance."""
+        from blockroll.streaming.upsert import Lookups
+        i = self.inputs
+        return Lookups(i.zcta_blocks, self.crosswalk("place"), self.crosswalk("cosub"), self.crosswalk("ua"),
+                       i.ct_block_remap)
+
     # -- block table and rollups --------------------------------------------------
     def block_table(self) -> DataFrame:
         def build():

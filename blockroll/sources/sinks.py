@@ -8,7 +8,6 @@ overwrites the previous output and readers find it by name.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,29 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Raises when none is set: on a cluster, intermediate tables must go to shared
-    storage, never to a machine-local folder.
+    On a cluster, intermediate tables must go to shared storage, never to a
+    machine-local folder, so an unset folder is an error. Only a session with a
+    ``local[...]`` master, where every task runs on this machine, gets a private
+    scratch folder when none is set.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return d
+    d = tempfile.mkdtemp(prefix="run-")
+    spark.sparkContext.setCheckpointDir(d)
+    return spark.sparkContext.getCheckpointDir() or d
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Sets a private checkpoint folder when none is configured (local runs only)."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """True when ``location`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(location)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def new_location(base: str, name: str) -> str:
-    """A fresh sub-location of ``base`` for one run's copy of a table."""
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def register_table(spark: SparkSession, name: str, location: str, partitioned: bool = False) -> None:
+    """Points catalog table ``name`` at the Parquet files under ``location``."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def write_table(df: DataFrame, name: str, location: str, partition_by: tuple[str, ...] = (),
@@ -50,10 +54,7 @@ def write_table(df: DataFrame, name: str, location: str, partition_by: tuple[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    register_table(spark, name, location, bool(partition_by))
     # Read back with the declared schema: partition values such as state code "01"
     # must stay text, not be inferred as numbers.
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
@@ -73,11 +74,3 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV export, for consumers outside Spark."""
     df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def location_exists(spark: SparkSession, location: str) -> bool:
-    """True when a table location holds a committed write."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(location)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(location + "/_SUCCESS")))
