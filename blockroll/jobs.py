@@ -88,10 +88,10 @@ place_indexes = _indexes("place")
 
 def zcta_to_county(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ZCTA's county by overlap score. Also stores the overlap edges as table
-    zcta_to_county_edges and exports the assignment as a headed CSV."""
+    zcta_to_county and exports the assignment as a headed CSV."""
     run = _run(spark, source_dir)
     if "zcta_to_county_export" not in run._stored:
-        write_table(run.inputs.zcta_county_overlap, "zcta_to_county_edges", f"{run.out_dir}/zcta_to_county_edges")
+        write_table(run.inputs.zcta_county_overlap, "zcta_to_county", f"{run.out_dir}/zcta_to_county")
         result = run.zcta_to_county()
         write_csv(result, f"{run.out_dir}/zcta_to_county_csv")
         run._stored["zcta_to_county_export"] = result

@@ -1,10 +1,14 @@
-"""Exact national percentiles and within-group average ranks, without single-task windows.
-
-An unpartitioned window sorts every row in one task. Instead, the rows are first
-reduced to (value, rows with that value), which collapses any hot value (many areas
-tie at zero growth) on the map side. The distinct values are cut into buckets at
-approximate quantile boundaries; each bucket is ranked by its own window task, and
-the number of rows in lower buckets is added from a small, broadcast table of bucket
+"""Exact ranks without single-task windows: national percentiles and within-group
+average ranks.
+
+Both rankings need, for every distinct value of a group, the number of the group's
+rows ordered before it. A window partitioned by the group sorts a whole group in one
+task, which breaks when one group (one metric nationally, or one hot ZCTA) holds a
+large share of the rows. Instead, rows are first reduced to (group, value, rows with
+that value), which collapses any hot value (many areas tie at zero growth) on the
+map side. Groups with more distinct values than one task should sort are cut into
+buckets at approximate quantile boundaries; each (group, bucket) is ranked by its own
+window task, and the rows of lower buckets are added from a small table of bucket
 sizes. Equal values always share a bucket, so the ranks are exact; the quantiles only
 balance the buckets.
 """
@@ -18,6 +22,10 @@ from blockroll.functions.growth import nan_to_null
 from blockroll.operators.joins import BROADCAST_ROW_LIMIT
 from blockroll.specs import PERCENTILE_METRICS
 
+# Distinct values one window task ranks; a group with more is cut into buckets.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
 
 def _bucket_of(value: Column, bounds: list[float]) -> Column:
     """Number of bounds <= value, as a balanced tree of comparisons."""
@@ -29,43 +37,57 @@ def _bucket_of(value: Column, bounds: list[float]) -> Column:
     return pick(0, len(bounds))
 
 
-# Distinct values one window task ranks; more rows than this are cut into buckets.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-
-
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets for ranking ``rows`` rows: one when a single task can sort them."""
+    """Buckets for ranking ``rows`` distinct values: one when a single task can sort them."""
     return max(1, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
 
 
-def value_ranks(df: DataFrame, metrics: tuple[tuple[str, str], ...], buckets: int) -> DataFrame:
+def rows_before(counts: DataFrame, group: str, value: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                known_small: bool = False) -> DataFrame:
+    """Adds ``before``: rows of the same group with a smaller ``value`` (nulls last).
+
+    ``counts`` holds one row per (group, value) with its number of rows ``n``; the
+    group is never null, a null value is one tie after every number. ``known_small``
+    skips the search for hot groups when no group can exceed ``rows_per_bucket``.
+    """
+    distinct = counts.groupBy(group).agg(F.count("*").alias("_d"))
+    hot = distinct.where(F.col("_d") > rows_per_bucket)
+    # Hot groups number at most (distinct values / rows_per_bucket): a small driver
+    # result, with their quantile boundaries.
+    hot_rows = [] if known_small else hot.collect()
+    bucket = F.lit(0)
+    if hot_rows:
+        buckets = bucket_count(max(r["_d"] for r in hot_rows), rows_per_bucket)
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = (counts.where(F.col(value).isNotNull())
+                  .join(F.broadcast(hot.select(group)), group, "left_semi")
+                  .groupBy(group).agg(F.percentile_approx(value, probs, 10000).alias("_b")).collect())
+        for r in bounds:
+            cut = sorted(set(r["_b"] or []))
+            bucket = F.when(F.col(group) == F.lit(r[group]), _bucket_of(F.col(value), cut)).otherwise(bucket)
+        bucket = F.when(F.col(value).isNull(), F.lit(MAX_BUCKETS)).otherwise(bucket)
+    bucketed = counts.withColumn("_bucket", bucket)
+    sizes = bucketed.groupBy(group, "_bucket").agg(F.sum("n").alias("_bucket_rows"))
+    lower = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "_bucket", F.coalesce(F.sum("_bucket_rows").over(lower), F.lit(0)).alias("_offset"))
+    within = (Window.partitionBy(group, "_bucket").orderBy(F.col(value).asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (bucketed.join(offsets, [group, "_bucket"])
+            .withColumn("before", F.col("_offset") + F.coalesce(F.sum("n").over(within), F.lit(0)))
+            .drop("_bucket", "_offset"))
+
+
+def value_ranks(df: DataFrame, metrics: tuple[tuple[str, str], ...],
+                rows_per_bucket: int = ROWS_PER_BUCKET, rows: int | None = None) -> DataFrame:
     """(metric, value, rank) for every distinct non-null, non-NaN value of each metric
     column, where rank = 1 + number of rows with a smaller value of that metric."""
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("metric"), nan_to_null(F.col(col).cast("double")).alias("value"))
         for name, col in metrics])).alias("s")).select("s.*").where(F.col("value").isNotNull())
     counts = stacked.groupBy("metric", "value").agg(F.count("*").alias("n"))
-
-    bucket = F.lit(0)
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        # One small job: at most len(metrics) rows of `buckets - 1` boundaries each.
-        rows = counts.groupBy("metric").agg(F.percentile_approx("value", probs, 10000).alias("b")).collect()
-        bucket = F.lit(None).cast("int")
-        for r in rows:
-            bounds = sorted(set(r["b"] or []))
-            bucket = F.when(F.col("metric") == r["metric"], _bucket_of(F.col("value"), bounds)).otherwise(bucket)
-    bucketed = counts.withColumn("bucket", bucket)
-    sizes = bucketed.groupBy("metric", "bucket").agg(F.sum("n").alias("bucket_rows"))
-    lower = Window.partitionBy("metric").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("metric", "bucket",
-                           F.coalesce(F.sum("bucket_rows").over(lower), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("metric", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    # offsets holds at most len(metrics) * buckets rows.
-    return (bucketed.join(F.broadcast(offsets), ["metric", "bucket"])
-            .select("metric", "value",
-                    (F.lit(1) + F.col("offset") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("rank")))
+    small = rows is not None and rows <= rows_per_bucket
+    return rows_before(counts, "metric", "value", rows_per_bucket, known_small=small).select(
+        "metric", "value", (F.col("before") + F.lit(1)).alias("rank"))
 
 
 def national_percentiles(df: DataFrame, metrics: tuple[tuple[str, str], ...] = PERCENTILE_METRICS,
@@ -77,7 +99,7 @@ def national_percentiles(df: DataFrame, metrics: tuple[tuple[str, str], ...] = P
     ``df`` should be a stored table or cheap to recompute: it is counted once first.
     """
     n = df.count()
-    ranks = value_ranks(df, metrics, bucket_count(n, rows_per_bucket))
+    ranks = value_ranks(df, metrics, rows_per_bucket, rows=n)
     if n <= BROADCAST_ROW_LIMIT:
         # At most n distinct values per metric: small enough to broadcast.
         ranks = F.broadcast(ranks)
@@ -91,19 +113,20 @@ def national_percentiles(df: DataFrame, metrics: tuple[tuple[str, str], ...] = P
     return out.drop("_N")
 
 
-def average_rank_desc(df: DataFrame, group: str, score: str, out: str = "rank") -> DataFrame:
+def average_rank_desc(df: DataFrame, group: str, score: str, out: str = "rank",
+                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Descending rank of ``score`` within ``group``; ties share the mean of their
     positions and missing scores (null or NaN) come after every number, tied together.
 
-    Rows are first counted per (group, score), so the window sorts distinct scores of a
-    group, not its rows.
+    Rows are first counted per (group, score), and a group with many distinct scores
+    is ranked in buckets (see :func:`rows_before`), so no task sorts a whole hot group.
     """
-    key = nan_to_null(F.col(score).cast("double"))
-    keyed = df.withColumn("_sk", key)
-    per_score = keyed.groupBy(group, "_sk").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(group).orderBy(F.col("_sk").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.select(
+    keyed = df.withColumn("_sk", nan_to_null(F.col(score).cast("double")))
+    # Descending order of the score is ascending order of its negation (nulls last).
+    per_score = (keyed.groupBy(group, "_sk").agg(F.count("*").alias("n"))
+                 .withColumn("_neg", -F.col("_sk")))
+    ranked = rows_before(per_score, group, "_neg", rows_per_bucket).select(
         F.col(group).alias("_g"), F.col("_sk").alias("_rk"),
-        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(out))
+        (F.col("before") + (F.col("n") + F.lit(1)) / F.lit(2.0)).alias(out))
     cond = (keyed[group] == ranked["_g"]) & keyed["_sk"].eqNullSafe(ranked["_rk"])
     return keyed.join(ranked, cond, "left").drop("_g", "_rk", "_sk")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blockroll.functions.growth import is_number
 from blockroll.operators import blocks, counts
+from blockroll.operators.joins import broadcast_if_small
 from blockroll.operators.indexes import PCTL_COLUMNS
 from blockroll.plans.run import INDEX_LEVELS, HousingRun
 from blockroll.specs import STATES, VINTAGES
@@ -40,7 +41,9 @@ def late_fetch_report(run: HousingRun, late_after_hours: float = 24.0) -> DataFr
     """Count files whose lines arrived in more than one fetch: lines fetched more than
     ``late_after_hours`` after the file's first line."""
     bc = run.inputs.block_counts
-    first = bc.groupBy("file_name").agg(F.min("fetched_at").alias("_first"))
+    # One row per delivered file (bounded by states x releases), checked and broadcast,
+    # so a file holding a large share of the lines is never gathered into one task.
+    first = broadcast_if_small(bc.groupBy("file_name").agg(F.min("fetched_at").alias("_first")))
     secs = F.col("fetched_at").cast("double") - F.col("_first").cast("double")
     return (bc.join(first, "file_name")
             .groupBy("file_name")

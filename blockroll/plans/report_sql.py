@@ -214,3 +214,19 @@ MISSING_INDEX_CHECK_SQL = " UNION ALL ".join(
     f"COUNT(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, COUNT(*) FILTER (WHERE isnan({c}))::BIGINT AS n_nan, "
     f"COUNT(*) FILTER (WHERE isinf({c}))::BIGINT AS n_infinite FROM ({sql})"
     for t, sql in _index_tables().items() for c in _idx_cols_of(t))
+
+_COUNTED = (
+    ("block", R.BLOCK_TABLE_SQL), ("block_group", R.BLOCK_GROUP_ROLLUP_SQL), ("tract", R.TRACT_ROLLUP_SQL),
+    ("county", R.COUNTY_ROLLUP_SQL), ("zcta", R.ZCTA_ROLLUP_SQL), ("cousub", R.COUSUB_ROLLUP_SQL),
+    ("place", R.PLACE_ROLLUP_SQL), ("ua", R.UA_ROLLUP_SQL), ("state", R.STATE_ROLLUP_SQL),
+    ("us", R.NATIONAL_ROLLUP_SQL), ("cbsa", R.CBSA_ROLLUP_SQL),
+    ("block_group_indexes", R.BLOCK_GROUP_INDEXES_SQL), ("tract_indexes", R.TRACT_INDEXES_SQL),
+    ("county_indexes", R.COUNTY_INDEXES_SQL), ("cbsa_indexes", R.CBSA_INDEXES_SQL),
+    ("zcta_indexes", R.ZCTA_INDEXES_SQL), ("cousub_indexes", R.COUSUB_INDEXES_SQL),
+    ("place_indexes", R.PLACE_INDEXES_SQL),
+)
+
+# Rows of every built level and index table, with no expected sizes given.
+ROW_COUNT_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS level, (SELECT COUNT(*) FROM ({sql}))::BIGINT AS n_rows, NULL::BIGINT AS expected, "
+    f"NULL::BOOLEAN AS ok" for name, sql in _COUNTED)

@@ -54,3 +54,24 @@ def test_no_single_task_window_for_large_inputs(spark):
     df = spark.range(200).select(F.col("id").cast("double").alias("v"))
     plan = national_percentiles(df, (("p", "v"),), rows_per_bucket=20)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_average_rank_in_buckets_equals_one_window(spark):
+    rnd = random.Random(11)
+    # One hot group holding most rows, ties, NaN and nulls, plus small groups.
+    rows = [("hot" if i % 5 else f"g{i % 7}", f"k{i}",
+             rnd.choice([0.5, 0.5, 2.0, INF, float("nan"), None, rnd.random(), rnd.random()]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, k string, s double")
+    one = {(r.g, r.k): r.rank for r in average_rank_desc(df, "g", "s").collect()}
+    split = {(r.g, r.k): r.rank for r in average_rank_desc(df, "g", "s", rows_per_bucket=10).collect()}
+    assert one == split
+    for g in {r[0] for r in rows}:
+        scores = [(-1e308 if s is None or math.isnan(s) else s) for gg, _, s in rows if gg == g]
+        for gg, k, s in rows:
+            if gg != g:
+                continue
+            key = -1e308 if s is None or math.isnan(s) else s
+            higher = sum(1 for x in scores if x > key)
+            equal = sum(1 for x in scores if x == key)
+            assert one[(g, k)] == higher + (equal + 1) / 2
