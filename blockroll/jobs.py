@@ -15,7 +15,7 @@ from blockroll.operators import assignment, names
 from blockroll.plans import quality, reports
 from blockroll.plans.run import HousingRun
 from blockroll.sources.sinks import write_csv, write_table
-from blockroll.specs import MEASURES, VINTAGES, Vintage
+from blockroll.specs import LOOKUP_PLACE_PAIRS, MEASURES, VINTAGES, Vintage
 from blockroll.streaming.ingest import StateVintageTotals, run_block_ingest, run_state_vintage_totals
 from blockroll.streaming.upsert import BlockStore
 
@@ -122,11 +122,13 @@ ua_crosswalk = _crosswalk("ua")
 
 
 def crosswalk_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks and 2020 population per county and area, for each of the three crosswalks."""
     return reports.crosswalk_profiles(_run(spark, source_dir))
 
 
 def crosswalk_review_sample(spark: SparkSession, source_dir: str, state_tag: str = "mn", n: int = 1000,
                             seed: int = 0) -> DataFrame:
+    """A repeatable random sample of up to n place crosswalk rows of one state, for manual review."""
     return reports.crosswalk_review_sample(_run(spark, source_dir), state_tag, n, seed)
 
 
@@ -136,116 +138,142 @@ def county_cbsa_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def county_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One county id per county name of the adjacency list (the largest id when a name repeats)."""
     return names.county_names(_run(spark, source_dir).inputs.county_adjacency)
 
 
 def place_codes_per_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct place codes that carry each place name."""
     return names.place_codes_per_name(_run(spark, source_dir).inputs.area_names)
 
 
 # -- reports ----------------------------------------------------------------------
 
 def lookup_places(spark: SparkSession, source_dir: str,
-                  pairs: tuple[tuple[str, str], ...] = (("35000", "27"), ("36000", "06"), ("00002", "01"),
-                                                        ("00002", "01"), ("99999", "99"))) -> DataFrame:
+                  pairs: tuple[tuple[str, str], ...] = LOOKUP_PLACE_PAIRS) -> DataFrame:
+    """The place rollup rows of the given (place code, state) pairs."""
     return reports.lookup_places(_run(spark, source_dir), list(pairs))
 
 
 def search_place_names(spark: SparkSession, source_dir: str, text: str = "borough") -> DataFrame:
+    """Places whose name contains ``text``, ignoring case."""
     return reports.search_place_names(_run(spark, source_dir), text)
 
 
 def match_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named places paired with their housing facts, where both exist."""
     return reports.match_places(_run(spark, source_dir))
 
 
 def county_facts_with_indexes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each county's counts and growth beside its indexes."""
     return reports.county_facts_with_indexes(_run(spark, source_dir))
 
 
 def county_preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Up to n rows of the county table, for a quick look."""
     return reports.county_preview(_run(spark, source_dir), n)
 
 
 def column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A data dictionary: one row per column of every published housing table."""
     return reports.column_catalog(_run(spark, source_dir))
 
 
 def multi_state_zctas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ZCTAs whose blocks lie in more than one state."""
     return reports.multi_state_zctas(_run(spark, source_dir))
 
 
 def block_group_report(spark: SparkSession, source_dir: str, state: str = "27") -> DataFrame:
+    """Named block groups of one state with their counts, growth and indexes."""
     return reports.block_group_report(_run(spark, source_dir), state)
 
 
 def cbsa_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named CBSAs with counts, growth and national indexes, largest first."""
     return reports.cbsa_report(_run(spark, source_dir))
 
 
 def place_report(spark: SparkSession, source_dir: str, min_base: int = 100000) -> DataFrame:
+    """Places of the states with at least ``min_base`` units in 2020, with growth and indexes, largest first."""
     return reports.place_report(_run(spark, source_dir), min_base)
 
 
 def cousub_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """County subdivision indexes with subdivision, county and state names."""
     return reports.cousub_report(_run(spark, source_dir))
 
 
 def county_growth_points(spark: SparkSession, source_dir: str, state: str = "27") -> DataFrame:
+    """Early and recent growth rate, size and label of each county of one state (scatter data)."""
     return reports.county_growth_points(_run(spark, source_dir), state)
 
 
 def block_group_growth_points(spark: SparkSession, source_dir: str, state: str = "27") -> DataFrame:
+    """Early and recent growth rate, size and label of growing block groups of one state."""
     return reports.block_group_growth_points(_run(spark, source_dir), state)
 
 
 def fastest_growing_counties(spark: SparkSession, source_dir: str, min_base: int = 10000, k: int = 10) -> DataFrame:
+    """The k counties with the highest 2020-2025 annual growth among those above ``min_base`` units."""
     return reports.fastest_growing_counties(_run(spark, source_dir), min_base, k)
 
 
 def state_median_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's median county growth rate, states numbered from the fastest."""
     return reports.state_median_growth(_run(spark, source_dir))
 
 
 def state_growth_distribution(spark: SparkSession, source_dir: str, cap: float = 0.1) -> DataFrame:
+    """Spread (count, min, quartiles, max) of county growth per state, below a growth cap."""
     return reports.state_growth_distribution(_run(spark, source_dir), cap)
 
 
 def zcta_trajectory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ZCTA as turning up, turning down or neither, relative to national growth."""
     return reports.zcta_trajectory(_run(spark, source_dir))
 
 
 def county_cbsa_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each CBSA's member counties with names and the CBSA's housing totals."""
     return reports.county_cbsa_members(_run(spark, source_dir))
 
 
 # -- checks -----------------------------------------------------------------------
 
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every expected state and release count file: arrived or missing, rows and fetch times."""
     return quality.delivery_audit(_run(spark, source_dir))
 
 
 def row_count_check(spark: SparkSession, source_dir: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """Rows of every built level and index table, against optional expected sizes."""
     return quality.row_count_check(_run(spark, source_dir), expected)
 
 
 def percentile_range_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Range and count of every national percentile column; all must lie in 1-100."""
     return quality.percentile_range_check(_run(spark, source_dir))
 
 
 def missing_index_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null, NaN and infinite values in every index column."""
     return quality.missing_index_check(_run(spark, source_dir))
 
 
 def growth_bounds_check(spark: SparkSession, source_dir: str, low: float = -0.05, high: float = 0.10) -> DataFrame:
+    """Counties whose latest annual growth lies outside [low, high]."""
     return quality.growth_bounds_check(_run(spark, source_dir), low, high)
 
 
 def state_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's share of national housing, and whether its total fell between releases."""
     return quality.state_totals_check(_run(spark, source_dir))
 
 
 def duplicate_id_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids found on more than one row where one row per id is expected."""
     return quality.duplicate_id_audit(_run(spark, source_dir))
 
 
@@ -256,22 +284,27 @@ def malformed_count_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ct_remap_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connecticut blocks missing from the 2022 remap: no rollup id, but still in state totals."""
     return quality.ct_remap_gaps(_run(spark, source_dir))
 
 
 def lookup_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and lookup, how many blocks the lookup assigns and the units left unassigned."""
     return quality.lookup_coverage(_run(spark, source_dir))
 
 
 def late_fetch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count files whose lines arrived in more than one fetch, with the delay of the late tail."""
     return quality.late_fetch_report(_run(spark, source_dir))
 
 
 def block_parts_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks delivered as several parts and how their parts changed across releases."""
     return quality.block_parts_report(_run(spark, source_dir))
 
 
 def level_total_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rollup level's totals against the national total."""
     return quality.level_total_conservation(_run(spark, source_dir))
 
 

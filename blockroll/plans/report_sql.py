@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from blockroll.plans import reference_sql as R
 from blockroll.sources.tables import INPUT_COLUMNS
-from blockroll.specs import STATES, VINTAGES
+from blockroll.specs import LOOKUP_PLACE_PAIRS, STATES, VINTAGES
 
 _TOTALS = R.TOTALS
 _G = "hg_20_24, hgi_20_24, cagr_20_24, hg_24_25, hgi_25, agr_25, hg_20_25, hgi_20_25, cagr_20_25"
@@ -33,10 +33,11 @@ PLACE_CODES_PER_NAME_SQL = """SELECT namelsad, list_sort(list(DISTINCT code) FIL
   len(list(DISTINCT code) FILTER (WHERE code IS NOT NULL))::INTEGER AS n_codes
 FROM area_names WHERE layer = 'place' GROUP BY namelsad"""
 
-# Default pairs of the lookup job: one listed twice and one matching nothing.
+_PAIRS = ", ".join(f"('{place}', '{state}')" for place, state in LOOKUP_PLACE_PAIRS)
+
+# The lookup job's default pairs: one listed twice and one matching nothing.
 LOOKUP_PLACES_SQL = R.with_blocks(f"""SELECT state_code, place, {_TOTALS}, {_G} FROM pc_g
-WHERE (place, state_code) IN (SELECT * FROM (VALUES ('35000', '27'), ('36000', '06'), ('00002', '01'),
-                                                    ('00002', '01'), ('99999', '99')))""")
+WHERE (place, state_code) IN (SELECT * FROM (VALUES {_PAIRS}))""")
 
 SEARCH_PLACE_NAMES_SQL = """SELECT geoid, statefp, code, namelsad FROM area_names
 WHERE layer = 'place' AND contains(lower(namelsad), lower('borough'))"""
