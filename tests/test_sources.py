@@ -53,3 +53,22 @@ def test_write_table_round_trip_keeps_text_partitions(spark):
     assert spark.table("round_trip").where(F.col("state_code") == "01").count() == 1
     again = write_table(df.limit(1), "round_trip", os.path.join(d, "t"), partition_by=("state_code",))
     assert again.count() == 1
+
+
+def test_state_slices_snapshots_and_csv_round_trip(spark):
+    from blockroll.sources.sinks import write_by_state, write_csv, write_parquet
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([("01", "a", 1), ("06", "b", 2)], "state_code string, k string, v long")
+    loc = os.path.join(d, "by_state")
+    write_by_state(df, loc)
+    # Replacing one state's slice leaves the other state untouched.
+    write_by_state(spark.createDataFrame([("06", "c", 3)], df.schema), loc)
+    back = spark.read.schema(df.schema).parquet(loc).select(*df.columns)
+    assert sorted(tuple(r) for r in back.collect()) == [("01", "a", 1), ("06", "c", 3)]
+    write_parquet(df, os.path.join(d, "snap"))
+    assert sorted(tuple(r) for r in spark.read.parquet(os.path.join(d, "snap")).collect()) == \
+        [("01", "a", 1), ("06", "b", 2)]
+    write_csv(df, os.path.join(d, "csv"))
+    text = spark.read.option("header", True).csv(os.path.join(d, "csv"))
+    assert text.columns == df.columns
+    assert sorted(tuple(r) for r in text.collect()) == [("01", "a", "1"), ("06", "b", "2")]
