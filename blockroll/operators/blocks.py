@@ -41,14 +41,18 @@ def collapse_block_parts(block_counts: DataFrame, vintages: tuple[Vintage, ...]
              .withColumns({"state_code": F.substring("file_name", 1, 2),
                            "vintage": counts.vintage_of(F.col("file_name"), vintages)}))
     lines = counts.parsed(lines)
-    aggs = []
+    # Per raw id (a block part, or the block itself), then per block. Both run inside
+    # the block-id partitioning, and the number of raw ids is a plain row count (a null
+    # id is one group, so it counts once), so no row is expanded for a distinct count.
+    measures = [c for v in vintages for c in (v.hu, v.gq)]
+    per_id = []
     for v in vintages:
         in_v = F.col("vintage") == v.suffix
-        aggs.append(F.coalesce(F.sum(F.when(in_v, F.col("hu"))), F.lit(0)).cast("long").alias(v.hu))
-        aggs.append(F.coalesce(F.sum(F.when(in_v, F.col("gq"))), F.lit(0)).cast("long").alias(v.gq))
-    aggs.append((F.count_distinct("block_geoid") + F.max(F.col("block_geoid").isNull().cast("long")))
-                .cast("long").alias("block_part_recs"))
-    return lines.groupBy("state_code", BLOCK_ID).agg(*aggs)
+        per_id.append(F.sum(F.when(in_v, F.col("hu"))).alias(v.hu))
+        per_id.append(F.sum(F.when(in_v, F.col("gq"))).alias(v.gq))
+    parts = lines.groupBy("state_code", BLOCK_ID, "block_geoid").agg(*per_id)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in measures]
+    return parts.groupBy("state_code", BLOCK_ID).agg(*sums, F.count("*").cast("long").alias("block_part_recs"))
 
 
 def one_per_block(lookup: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:

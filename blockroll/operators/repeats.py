@@ -1,0 +1,30 @@
+"""Removal of exact repeated rows without shuffling every row.
+
+Delivered files repeat a few rows (re-sent chunks), so a plain ``distinct`` moves the
+whole table across the network to find a handful of copies. Here only a 64-bit hash
+of each row is aggregated (partially on the map side, 8 bytes per row). Rows whose
+hash occurs once cannot have a copy and pass through where they are; only rows
+sharing a hash, true copies and the rare collisions, go through a full-row distinct,
+so the result is exact. When the shared hashes are too many to broadcast, the plain
+distinct is used.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blockroll.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+
+
+def drop_exact_repeats(df: DataFrame, max_shared_hashes: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with exact repeated rows kept once (as ``distinct``, in any order)."""
+    hashed = df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in df.columns]))
+    shared = (hashed.groupBy("_row_hash").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+              .select("_row_hash"))
+    if not fits_broadcast(shared, max_shared_hashes):
+        return df.distinct()
+    shared = F.broadcast(shared)
+    single = hashed.join(shared, "_row_hash", "left_anti")
+    repeated = hashed.join(shared, "_row_hash", "left_semi").distinct()
+    return single.unionByName(repeated).drop("_row_hash")

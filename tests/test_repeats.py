@@ -1,0 +1,17 @@
+"""Exact-repeat removal equals distinct, including rows whose hashes coincide."""
+
+from blockroll.operators.repeats import drop_exact_repeats
+
+
+def _rows(df):
+    return sorted(df.collect(), key=lambda r: tuple("" if v is None else str(v) for v in r))
+
+
+def test_equals_distinct_with_nulls_and_shared_hashes(spark):
+    rows = [("a", "1", None), ("a", "1", None), ("a", None, "1"), (None, "a", "1"), ("b", "2", "x"),
+            ("b", "2", "x"), ("b", "2", "x"), ("c", "3", "y"), (None, None, None), (None, None, None)]
+    # ("a", "1", null) and ("a", null, "1") hash alike (nulls add nothing) but differ.
+    df = spark.createDataFrame(rows, "p string, q string, r string")
+    want = _rows(df.distinct())
+    assert _rows(drop_exact_repeats(df)) == want
+    assert _rows(drop_exact_repeats(df, max_shared_hashes=1)) == want  # too many: plain distinct
