@@ -18,11 +18,13 @@ from blockroll.operators.ranking import average_rank_desc
 def scored_edges(overlap: DataFrame) -> DataFrame:
     """Edges with both ids present (repeats included), with area_share and score.
 
-    The per-ZCTA total is a partial aggregation joined back on the ZCTA id.
+    The per-ZCTA total is a partial aggregation joined back on the ZCTA id; it holds
+    one row per ZCTA, so it is broadcast after a size check and a ZCTA with many
+    edges is never gathered into one task.
     """
     edges = overlap.where(F.col("geoid_zcta5_20").isNotNull() & F.col("geoid_county_20").isNotNull())
     totals = edges.groupBy("geoid_zcta5_20").agg(F.sum("arealand_part").alias("_zcta_total"))
-    e = edges.join(totals, "geoid_zcta5_20")
+    e = edges.join(broadcast_if_small(totals), "geoid_zcta5_20")
     share = ieee_divide(F.col("arealand_part"), F.col("_zcta_total"))
     return (e.withColumn("area_share", share)
             .withColumn("score", F.col("area_share") * ieee_divide(F.col("arealand_part"), F.col("arealand_county_20")))
@@ -50,7 +52,7 @@ def best_county(overlap: DataFrame, ties: str = "drop") -> DataFrame:
     has_number = is_number(F.col("score"))
     keyed = e.withColumn("_top", F.struct(has_number.alias("n"),
                                           F.when(has_number, F.col("score")).otherwise(F.lit(0.0)).alias("s")))
-    top = keyed.groupBy("geoid_zcta5_20").agg(F.max("_top").alias("_best"))
+    top = broadcast_if_small(keyed.groupBy("geoid_zcta5_20").agg(F.max("_top").alias("_best")))
     hits = keyed.join(top, "geoid_zcta5_20").where(F.col("_top") == F.col("_best"))
     winners = hits.groupBy("geoid_zcta5_20").agg(F.count("*").alias("_n"),
                                                  F.min("geoid_county_20").alias("county_fips_code"))
