@@ -21,7 +21,7 @@ from blockroll.operators.indexes import PCTL_COLUMNS, Parent, area_indexes, inde
 from blockroll.operators.joins import broadcast_if_small
 from blockroll.sources.sinks import checkpoint_root, write_table
 from blockroll.sources.tables import InputTables
-from blockroll.specs import GROWTH_COLUMNS, MEASURES
+from blockroll.specs import MEASURES
 
 TOTALS = (*MEASURES, "block_recs")
 
