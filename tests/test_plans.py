@@ -27,3 +27,25 @@ def test_block_table_plan(spark, data_dir, out_dir):
     assert "BatchEvalPython" not in plan
     # The count lines are read with only the five columns the job needs.
     assert "ReadSchema: struct<file_name:string,block_geoid:string" in _plan(df)
+
+
+def test_block_table_shuffles_count_lines_once_when_lookups_are_large(spark, data_dir, out_dir):
+    from blockroll.operators import blocks
+    i = HousingRun.for_source(spark, os.path.join(data_dir, "sf0.001")).inputs
+    run = HousingRun(spark, i, out_dir)
+    xw = [run.crosswalk(k) for k in ("place", "cosub", "ua")]
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    # No broadcast, as when the block-sized lookups are too large for it.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = blocks.build_blocks(i.block_counts, i.zcta_blocks, *xw, i.ct_block_remap)
+        lines = _plan(df).split("\n")
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    exchanges = [line for line in lines if "Exchange hashpartitioning" in line]
+    # One exchange of the count lines, one per lookup (ZCTA, place, cousub, UA, remap):
+    # dedup, part collapse and all five joins reuse the count side's partitioning.
+    assert len(exchanges) == 6
+    assert sum("SortMergeJoin" in line for line in lines) == 5
