@@ -49,3 +49,13 @@ def test_block_table_shuffles_count_lines_once_when_lookups_are_large(spark, dat
     # dedup, part collapse and all five joins reuse the count side's partitioning.
     assert len(exchanges) == 6
     assert sum("SortMergeJoin" in line for line in lines) == 5
+
+
+def test_all_levels_from_one_aggregation_exchange(spark, data_dir, out_dir):
+    from blockroll.operators import rollups
+    run = HousingRun(spark, HousingRun.for_source(spark, os.path.join(data_dir, "sf0.001")).inputs, out_dir)
+    plan = _plan(rollups.rollup_levels(rollups.with_level_keys(run.block_table(), run.small_bridge())))
+    # One scan of the stored block table, one Expand for the grouping sets and one
+    # exchange of partially aggregated rows; the CBSA bridge is broadcast.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Expand" in plan and "BroadcastHashJoin" in plan
