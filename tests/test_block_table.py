@@ -81,3 +81,15 @@ def test_label_rows_dropped_by_content(spark, out_dir):
     xw = _run(spark, out_dir, block_place_raw=raw).crosswalk("place").collect()
     assert sorted(r.geoid for r in xw) == ["350390001021000", "350390001021001", "350390001021002"]
     assert all(r.state_tag == "nm" for r in xw)
+
+
+def test_null_ids_form_one_null_block_per_state(spark, out_dir):
+    # Made-up count lines with missing block ids in two releases of one state.
+    lines = [count_line("27", "062022", None, "4"), count_line("27", "072025", None, "6"),
+             count_line("27", "072025", None, "6"),  # exact repeat, counted once
+             count_line("27", "072025", "270010001001000", "2")]
+    b = {r.block_geoid_2020: r for r in _run(spark, out_dir, block_counts=lines).block_table().collect()}
+    assert set(b) == {None, "270010001001000"}
+    n = b[None]
+    # The missing id is one raw id of its own.
+    assert (n.state_code, n.HU_20, n.HU_25, n.block_part_recs, n.block_geoid) == ("27", 4, 6, 1, None)
