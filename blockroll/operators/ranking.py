@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockroll.functions.growth import nan_to_null
-from blockroll.operators.joins import BROADCAST_ROW_LIMIT
+from blockroll.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from blockroll.specs import PERCENTILE_METRICS
 
 # Distinct values one window task ranks; a group with more is cut into buckets.
@@ -103,6 +103,11 @@ def national_percentiles(df: DataFrame, metrics: tuple[tuple[str, str], ...] = P
     if n <= BROADCAST_ROW_LIMIT:
         # At most n distinct values per metric: small enough to broadcast.
         ranks = F.broadcast(ranks)
+    else:
+        # Many rows often share few values (areas tied at zero growth): the rank table
+        # has one row per distinct value, so it is checked and broadcast when it fits,
+        # and a tied value never gathers its rows into one join task.
+        ranks = broadcast_if_small(ranks, BROADCAST_ROW_LIMIT * len(metrics))
     out = df.withColumn("_N", F.lit(n))
     for name, col in metrics:
         r = ranks.where(F.col("metric") == name).select(F.col("value").alias(f"_v_{name}"),

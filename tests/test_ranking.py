@@ -75,3 +75,18 @@ def test_average_rank_in_buckets_equals_one_window(spark):
             higher = sum(1 for x in scores if x > key)
             equal = sum(1 for x in scores if x == key)
             assert one[(g, k)] == higher + (equal + 1) / 2
+
+
+def test_large_input_with_few_values_broadcasts_the_ranks(spark):
+    from blockroll.operators import ranking
+    df = spark.range(300).select(F.col("id"), (F.col("id") % 3).cast("double").alias("v"))
+    saved = ranking.BROADCAST_ROW_LIMIT
+    ranking.BROADCAST_ROW_LIMIT = 100  # 300 rows count as large here
+    try:
+        out = national_percentiles(df, (("p", "v"),))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        got = {r.id: r.p for r in out.collect()}
+    finally:
+        ranking.BROADCAST_ROW_LIMIT = saved
+    assert "BroadcastHashJoin" in plan
+    assert got[0] == 1 and got[1] == 34 and got[2] == 67
