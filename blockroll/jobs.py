@@ -365,9 +365,11 @@ def state_vintage_totals_stream(spark: SparkSession, landing: str, location: str
     return totals.current()
 
 
-def fastest_growing_counties_flagship(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The counties that grew fastest since 2020, with their indexes against state and nation."""
-    top = fastest_growing_counties(spark, source_dir, min_base=1000, k=10)
+def fastest_growing_counties_flagship(spark: SparkSession, source_dir: str, min_base: int = 200,
+                                      k: int = 10) -> DataFrame:
+    """The k counties of more than ``min_base`` units in 2020 that grew fastest since,
+    with their indexes against state and nation and their national percentile."""
+    top = fastest_growing_counties(spark, source_dir, min_base=min_base, k=k)
     idx = county_indexes(spark, source_dir).select("co_fips", "idx_20_25_state", "idx_20_25_us", "pctl_20_25_us")
     return top.join(idx, "co_fips", "left").orderBy("rank")
 
