@@ -25,6 +25,7 @@ from blockroll.specs import PERCENTILE_METRICS
 # Distinct values one window task ranks; a group with more is cut into buckets.
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
+MAX_SPLIT_GROUPS = 64
 
 
 def _bucket_of(value: Column, bounds: list[float]) -> Column:
@@ -57,10 +58,14 @@ def rows_before(counts: DataFrame, group: str, value: str, rows_per_bucket: int
     hot_rows = [] if known_small else hot.collect()
     bucket = F.lit(0)
     if hot_rows:
-        buckets = bucket_count(max(r["_d"] for r in hot_rows), rows_per_bucket)
+        # The bucket expression holds a comparison tree per split group, so the
+        # largest MAX_SPLIT_GROUPS groups are split and share MAX_BUCKETS buckets;
+        # any further hot group is ranked whole (still exact, in one task).
+        hot_rows = sorted(hot_rows, key=lambda r: -r["_d"])[:MAX_SPLIT_GROUPS]
+        buckets = min(max(2, MAX_BUCKETS // len(hot_rows)),
+                      bucket_count(max(r["_d"] for r in hot_rows), rows_per_bucket))
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = (counts.where(F.col(value).isNotNull())
-                  .join(F.broadcast(hot.select(group)), group, "left_semi")
+        bounds = (counts.where(F.col(value).isNotNull() & F.col(group).isin([r[group] for r in hot_rows]))
                   .groupBy(group).agg(F.percentile_approx(value, probs, 10000).alias("_b")).collect())
         for r in bounds:
             cut = sorted(set(r["_b"] or []))
