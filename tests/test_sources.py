@@ -72,3 +72,17 @@ def test_state_slices_snapshots_and_csv_round_trip(spark):
     text = spark.read.option("header", True).csv(os.path.join(d, "csv"))
     assert text.columns == df.columns
     assert sorted(tuple(r) for r in text.collect()) == [("01", "a", "1"), ("06", "b", "2")]
+
+
+def test_read_delimited_keeps_ids_as_text_and_selects_by_name(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from blockroll.sources.files import read_delimited
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(d, "remap.txt", b"BLOCK FIPS 2022\tBlock FIPS 2020\n091500001001000\t090010001001000\n")
+    df = read_delimited(spark, os.path.join(d, "remap.txt"), sep="\t", columns=("block_fips_2020", "block_fips_2022"))
+    assert df.columns == ["block_fips_2020", "block_fips_2022"]
+    assert tuple(df.first()) == ("090010001001000", "091500001001000")
+    with pytest.raises(AnalysisException):
+        read_delimited(spark, os.path.join(d, "remap.txt"), sep="\t", columns=("missing",)).collect()
