@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blockroll.operators import assignment, names
 from blockroll.plans import quality, reports
 from blockroll.plans.run import HousingRun
-from blockroll.sources.sinks import write_csv, write_table
+from blockroll.sources.sinks import path_exists, write_csv, write_table
 from blockroll.specs import LOOKUP_PLACE_PAIRS, MEASURES, VINTAGES, Vintage
 from blockroll.streaming.ingest import StateVintageTotals, run_block_ingest, run_state_vintage_totals
 from blockroll.streaming.upsert import BlockStore
@@ -348,7 +348,9 @@ def block_ingest_stream(spark: SparkSession, source_dir: str, landing: str, loca
     ``source_dir``.
     """
     store = BlockStore(spark, location, _run(spark, source_dir).lookups())
-    run_block_ingest(spark, landing, store, f"{location.rstrip('/')}/_stream_checkpoint", max_files_per_trigger)
+    if path_exists(spark, landing):  # before the first delivery nothing has arrived
+        run_block_ingest(spark, landing, store, f"{location.rstrip('/')}/_stream_checkpoint",
+                         max_files_per_trigger)
     return store.blocks().select(*STREAM_BLOCK_COLUMNS)
 
 
@@ -360,8 +362,9 @@ def state_vintage_totals_stream(spark: SparkSession, landing: str, location: str
     """Running housing and group-quarters totals per state and vintage over the count
     files arriving under ``landing``; restartable like :func:`block_ingest_stream`."""
     totals = StateVintageTotals(spark, location)
-    run_state_vintage_totals(spark, landing, totals, f"{location.rstrip('/')}/_stream_checkpoint",
-                             max_files_per_trigger)
+    if path_exists(spark, landing):  # before the first delivery nothing has arrived
+        run_state_vintage_totals(spark, landing, totals, f"{location.rstrip('/')}/_stream_checkpoint",
+                                 max_files_per_trigger)
     return totals.current()
 
 

@@ -69,3 +69,12 @@ def test_release_merge_equals_full_build_and_is_idempotent(spark, data_dir):
     assert _same(jobs.incremental_vintage_merge(spark, src, location), want)
     county = spark.read.parquet(f"{location}/rollups/hu_county")
     assert _same(county.select("co_fips", "HU_25"), jobs.county_rollup(spark, src).select("co_fips", "HU_25"))
+
+
+def test_streams_before_the_first_delivery_are_empty(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    root = tempfile.mkdtemp(prefix="run-")
+    landing = f"{root}/landing"  # not created: nothing has arrived yet
+    assert jobs.state_vintage_totals_stream(spark, landing, f"{root}/totals").count() == 0
+    assert jobs.block_ingest_stream(spark, src, landing, f"{root}/blocks").count() == 0
+    assert not os.path.exists(landing)
