@@ -30,13 +30,12 @@ from blockroll.llm.lexicon import Lexicon, compile_lexicon
 from blockroll.sources.sinks import checkpoint_root
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-LEXICON_WORDS = 100_000
-MERGED_KEPT = 200_000  # merged words that a task remembers at most
+LEXICON_WORDS = 200_000
 
 # Cuts of the vocabulary's own pattern never fall inside these chunks.
 CHUNKS = r" ?\S+|\s+(?!\S)|\s+"
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Python's re takes these for white space, Unicode doesn't.
+# Python's own functions take these for white space, Unicode doesn't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
@@ -47,18 +46,45 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> s
 
 
 class Chunker:
-    """Cuts texts into chunks; a special token's string is a chunk of its own."""
+    """Cuts texts into chunks; a special token's string is a chunk of its own.
+
+    Where no two white-space characters meet, as in most texts, a chunk starts at each
+    space, and a line break is one by itself; that needs no pattern.
+    """
 
     def __init__(self, special: dict[str, int]):
         self.special = special
-        self.plain, self.exact = re.compile(CHUNKS), regex.compile(CHUNKS)
+        self.exact, self.spaces, self.control = regex.compile(CHUNKS), re.compile(r"\s\s"), re.compile(r"[\0\x1c-\x1f]")
         self.cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
+    def _find(self, text: str) -> list[str]:
+        if self.spaces.search(text) or self.control.search(text):
+            return self.exact.findall(text)
+        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+
     def __call__(self, text: str) -> list[str]:
-        find = (self.exact if any(c in text for c in SEPARATORS) else self.plain).findall
         if not any(s in text for s in self.special):
-            return find(text)
-        return [c for part in self.cut.split(text) for c in ([part] if part in self.special else find(part))]
+            return self._find(text)
+        return [c for part in self.cut.split(text) for c in ([part] if part in self.special else self._find(part))]
+
+
+def pre_tokens(chunk: str, cut: regex.Pattern) -> list[str]:
+    """The pre-tokens of a chunk. Most are a word, or a word and a stop."""
+    word = chunk[1:] if chunk[:1] == " " else chunk
+    if word.isalpha():
+        return [chunk]
+    if word[-1:] in (".", ",") and word[:-1].isalpha():
+        return [chunk[:-1], chunk[-1]]
+    return cut.findall(chunk)
+
+
+def merge_chunks(chunks: list[str], vocabulary: Vocabulary, cut: regex.Pattern) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of many chunks, one after the other, and how many each has."""
+    words = [pre_tokens(c, cut) for c in chunks]
+    ids, sizes = vocabulary.pieces([w.encode() for ws in words for w in ws])
+    upto = np.concatenate(([0], np.cumsum(sizes)))
+    edges = np.cumsum([0, *map(len, words)])
+    return ids, np.diff(upto[edges])
 
 
 def count_chunks(texts: DataFrame, special: dict[str, int]) -> DataFrame:
@@ -80,29 +106,18 @@ def count_chunks(texts: DataFrame, special: dict[str, int]) -> DataFrame:
     return texts.mapInArrow(run, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
 
 
-def _chunk_ids(vocabulary: Vocabulary, merged: dict[str, list[int]], cut: regex.Pattern, chunk: str) -> list[int]:
-    if chunk in vocabulary.special:
-        return [vocabulary.special[chunk]]
-    out = []
-    for word in cut.findall(chunk):
-        if word not in merged:
-            if len(merged) >= MERGED_KEPT:
-                merged.clear()
-            merged[word] = vocabulary.pieces(word.encode())
-        out += merged[word]
-    return out
-
-
 def build_lexicon(texts: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> str:
     """Compiles the ``words`` most frequent chunks of ``text`` and gives the file to all
-    executors. Returns its name. At most ``words`` chunks come to the driver; very long
+    executors. Returns its name. Special tokens are always in it. At most ``words`` chunks come to the driver; very long
     ones, which are never frequent words, aren't taken."""
     spark = texts.sparkSession
     known = Vocabulary(vocabulary)
-    frequent = (count_chunks(texts, known.special).where(F.length("chunk") <= 64)
+    frequent = (count_chunks(texts, known.special).where(F.length("chunk").between(1, 64))
                 .orderBy(F.desc("n"), "chunk").limit(words).select("chunk").collect())
-    cut, merged = regex.compile(PRE_TOKENS), {}
-    data = compile_lexicon({r["chunk"].encode(): _chunk_ids(known, merged, cut, r["chunk"]) for r in frequent})
+    chunks = [r["chunk"] for r in frequent if r["chunk"] not in known.special]
+    ids, sizes = merge_chunks(chunks, known, regex.compile(PRE_TOKENS))
+    entries = dict(zip((c.encode() for c in chunks), np.split(ids, np.cumsum(sizes)[:-1])))
+    data = compile_lexicon(entries | {token.encode(): [i] for token, i in known.special.items()})
     return share_file(spark, data, "lexicon")
 
 
@@ -132,7 +147,7 @@ def encode(docs: DataFrame, text: str = "text", out: str = "token_ids", vocabula
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, lexicon = Vocabulary(shared.value), Lexicon(SparkFiles.get(lexicon_file))
-        chunks, cut, merged = Chunker(known.special), regex.compile(PRE_TOKENS), {}
+        chunks, cut = Chunker(known.special), regex.compile(PRE_TOKENS)
         for part, texts in text_slices(batches, "text"):
             numbers: dict[str, int] = {}
             found, ends = [], []
@@ -142,15 +157,12 @@ def encode(docs: DataFrame, text: str = "text", out: str = "token_ids", vocabula
             distinct = list(numbers)
             rank = lexicon.ranks([c.encode() for c in distinct])
             seen = np.maximum(rank, 0)
-            start, size = lexicon.starts[seen].astype(np.int64), np.zeros(len(rank), np.int64)
-            if len(lexicon.starts) > 1:
-                size = lexicon.starts[seen + 1] - start
-            more: list[int] = []
-            for i in np.flatnonzero(rank < 0).tolist():
-                ids = _chunk_ids(known, merged, cut, distinct[i])
-                start[i], size[i] = len(lexicon.ids) + len(more), len(ids)
-                more += ids
-            pool = np.concatenate((lexicon.ids, np.array(more, dtype=np.int32)))
+            start = lexicon.starts[seen].astype(np.int64)
+            size = lexicon.starts[seen + 1] - start
+            unseen = np.flatnonzero(rank < 0)
+            more, sizes = merge_chunks([distinct[i] for i in unseen.tolist()], known, cut)
+            start[unseen], size[unseen] = len(lexicon.ids) + np.cumsum(sizes) - sizes, sizes
+            pool = np.concatenate((lexicon.ids, more.astype(np.int32)))
             order = np.array(found, dtype=np.int64)
             lengths = size[order]
             upto = np.concatenate(([0], np.cumsum(lengths)))

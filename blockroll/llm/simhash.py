@@ -119,7 +119,8 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cro
             full = None if full.isEmpty() else full
             if full is not None:
                 exact = exact.join(full, ["start", "key"], "left_anti")
-        met = (exact.drop("shorter").join(probes.drop("shorter"), ["start", "key"])
+        # Neither side has a bound, and both look smaller to the planner than they are.
+        met = (exact.drop("shorter").join(probes.drop("shorter").hint("merge"), ["start", "key"])
                .where((F.col("a") != F.col("b"))
                       & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
                .select("a", "b"))

@@ -16,6 +16,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -55,18 +56,13 @@ def count_pieces(words: DataFrame, vocabulary: str) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, cut, seen = Vocabulary(shared.value), regex.compile(PRE_TOKENS), {}
+        known, cut = Vocabulary(shared.value), regex.compile(PRE_TOKENS)
         for batch in batches:
-            pieces = []
-            for word in batch.column("word").to_pylist():
-                total = 1 if word in known.special else 0
-                for token in () if total else cut.findall(normalised(word)):
-                    if token not in seen:
-                        if len(seen) >= FREQUENT_WORDS:
-                            seen.clear()
-                        seen[token] = len(known.pieces(token.encode()))
-                    total += seen[token]
-                pieces.append(total)
+            words_ = batch.column("word").to_pylist()
+            tokens = [[] if w in known.special else cut.findall(normalised(w)) for w in words_]
+            _, sizes = known.pieces([t.encode() for ts in tokens for t in ts])
+            upto = np.concatenate(([0], np.cumsum(sizes)))
+            pieces = np.diff(upto[np.cumsum([0, *map(len, tokens)])]) + [w in known.special for w in words_]
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(pieces, pa.int64())],
                                              names=["word", "n", "pieces"])
     return words.mapInArrow(run, "word string, n long, pieces long")
