@@ -13,7 +13,7 @@ from blockroll.sources.sinks import checkpoint_root
 
 # Characters of text handled at once inside a task, so that a batch of very long
 # documents takes no more memory than a batch of short ones.
-CHARS_PER_SLICE = 4_000_000
+CHARS_PER_SLICE = 1_500_000
 
 
 def free_name(df: DataFrame, base: str) -> str:
@@ -47,10 +47,24 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_column: str,
     Yields each slice with its texts; a null text is the empty text.
     """
     for batch in batches:
-        texts = batch.column(text_column).to_pylist()
-        start = chars = 0
-        for i, text in enumerate(texts):
-            chars += len(text or "")
-            if chars >= chars_per_slice or i == len(texts) - 1:
-                yield batch.slice(start, i + 1 - start), [t or "" for t in texts[start:i + 1]]
-                start, chars = i + 1, 0
+        texts, start, chars = [], 0, 0
+        for i, text in enumerate(batch.column(text_column)):
+            texts.append(text.as_py() or "")
+            chars += len(texts[-1])
+            if chars >= chars_per_slice or i == batch.num_rows - 1:
+                yield batch.slice(start, i + 1 - start), texts
+                texts, start, chars = [], i + 1, 0
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``: as many as fit in ``limit`` when rows
+    of nearly equal n go together. So no more than ``limit`` rows are ever gathered."""
+    step = F.floor(F.log2("n") * 8)
+    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    least, total = None, 0
+    for r in sizes:
+        total += r["count"]
+        if total > limit:
+            break
+        least = r["step"]
+    return counts.where(step >= least) if least is not None else counts.limit(0)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockroll.llm.bpe import Vocabulary
-from blockroll.llm.common import free_name, text_slices
+from blockroll.llm.common import most_frequent, stored, text_slices
 from blockroll.llm.lexicon import Lexicon, compile_lexicon
 from blockroll.sources.sinks import checkpoint_root
 
@@ -112,8 +112,8 @@ def build_lexicon(texts: DataFrame, vocabulary: str, words: int = LEXICON_WORDS)
     ones, which are never frequent words, aren't taken."""
     spark = texts.sparkSession
     known = Vocabulary(vocabulary)
-    frequent = (count_chunks(texts, known.special).where(F.length("chunk").between(1, 64))
-                .orderBy(F.desc("n"), "chunk").limit(words).select("chunk").collect())
+    counts = stored(count_chunks(texts, known.special).where(F.length("chunk").between(1, 64)))
+    frequent = most_frequent(counts, words).select("chunk").collect()
     chunks = [r["chunk"] for r in frequent if r["chunk"] not in known.special]
     ids, sizes = merge_chunks(chunks, known, regex.compile(PRE_TOKENS))
     entries = dict(zip((c.encode() for c in chunks), np.split(ids, np.cumsum(sizes)[:-1])))
@@ -188,6 +188,6 @@ def decode(encoded: DataFrame, ids: str = "token_ids", out: str = "decoded", voc
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = Vocabulary(shared.value).token_bytes().__getitem__
         for column in columns:
-            yield pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())).decode("utf-8", "replace")
-                            for x in column.to_pylist()], pa.string())
+            yield pa.array((b"".join(map(token, np.frombuffer(x.as_py() or b"", "<u4").tolist()))
+                            .decode("utf-8", "replace") for x in column), pa.string())
     return encoded.withColumn(out, texts(F.col(ids)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockroll.llm.bpe import Vocabulary
-from blockroll.llm.common import stored, text_slices, with_row_id
+from blockroll.llm.common import most_frequent, stored, text_slices, with_row_id
 from blockroll.llm.encode import SEPARATORS, read_vocabulary
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -96,7 +96,7 @@ def token_counts(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(text).alias("text"))
     distinct = texts.mapInArrow(corpus_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     known = stored(count_pieces(distinct, vocabulary))
-    top = known.where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(frequent_words)
+    top = most_frequent(known.where(F.length("word") <= 64), frequent_words)
     frequent = spark.sparkContext.broadcast({r["word"]: r["pieces"] for r in top.select("word", "pieces").collect()})
 
     def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
