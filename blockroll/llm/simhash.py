@@ -8,7 +8,7 @@ run of k consecutive segments differs in fewer than k bits in all. So the first
 agrees exactly, the first two differ in one bit at most, and so on. One side is keyed by the
 bits of such a chain, the other by every variant within its budgets; only pairs that meet
 are compared in full. A chain of two segments spans about 26 bits; where many fingerprints
-share those, the chain is extended by another segment, so no bucket is compared all with all.
+share those, the chain is extended by a third segment, to about 39 bits.
 
 Copies share one fingerprint and are merged before any pair is formed.
 """
@@ -106,7 +106,7 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cro
     if max_distance == 0:
         return prints.select(F.col("fp").alias("a"), F.col("fp").alias("b")).limit(0)
     pairs, crowded = None, None
-    last = max(2, max_distance)
+    last = min(3, max(2, max_distance))
     for length in range(min(2, max_distance + 1), last + 1):
         exact = _keyed(prints, "a", max_distance, length, False)
         probes = _keyed(prints, "b", max_distance, length, True)
