@@ -6,28 +6,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# What a number may look like; a cast alone would also take '12d' or hexadecimal text.
+DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+WHOLE = r"\A[+-]?[0-9]+\z"
+
+
 def parse_whole(c: Column) -> Column:
     """Text count to long: parsed as a number and truncated toward zero.
 
-    '12' -> 12, '3.7' -> 3, '-3.7' -> -3; 'NA', '', 'x', NaN and values beyond the
-    long range -> null.
+    '12' -> 12, '3.7' -> 3, '-3.7' -> -3; 'NA', '', 'x', '12d', NaN and values beyond the
+    long range -> null. Whole numbers keep all their digits.
     """
-    return c.try_cast("double").try_cast("long")
+    return F.when(is_whole_number_text(c), c.try_cast("long")).otherwise(parse_double(c).try_cast("long"))
 
 
 def parse_int(c: Column) -> Column:
     """Like :func:`parse_whole`, for 32-bit integer columns such as a population."""
-    return c.try_cast("double").try_cast("int")
+    return parse_double(c).try_cast("int")
 
 
 def parse_double(c: Column) -> Column:
-    """Text to double; unparsable text is null."""
-    return c.try_cast("double")
+    """Decimal text to double; any other text is null."""
+    return F.when(c.rlike(DECIMAL), c.try_cast("double"))
 
 
 def is_whole_number_text(c: Column) -> Column:
     """True when the text is an optional sign followed by ASCII digits only."""
-    return c.rlike(r"^[+-]?[0-9]+$")
+    return c.rlike(WHOLE)
 
 
 def build_geoid(county: Column, tract: Column, block: Column) -> Column:
@@ -35,11 +40,6 @@ def build_geoid(county: Column, tract: Column, block: Column) -> Column:
     return F.concat(county, F.translate(tract, ".", ""), block)
 
 
-def parent_id(geoid: Column, length: int) -> Column:
-    """Prefix of a block id: 2 state, 5 county, 11 tract, 12 block group, 15 block."""
-    return F.substring(geoid, 1, length)
-
-
 def file_tag(file_name: Column, pattern: str) -> Column:
     """First capture group of ``pattern`` in a file name, null when it does not match."""
     tag = F.regexp_extract(file_name, pattern, 1)
@@ -53,4 +53,4 @@ def repair_text(c: Column) -> Column:
 
 def is_label_row(county: Column) -> Column:
     """A correspondence file's descriptive label row: county is not five ASCII digits."""
-    return ~F.coalesce(county.rlike("^[0-9]{5}$"), F.lit(False))
+    return ~F.coalesce(county.rlike(r"\A[0-9]{5}\z"), F.lit(False))

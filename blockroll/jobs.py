@@ -91,7 +91,8 @@ def zcta_to_county(spark: SparkSession, source_dir: str) -> DataFrame:
     zcta_to_county and exports the assignment as a headed CSV."""
     run = _run(spark, source_dir)
     if "zcta_to_county_export" not in run._stored:
-        write_table(run.inputs.zcta_county_overlap, "zcta_to_county", f"{run.out_dir}/zcta_to_county")
+        edges = run.inputs.zcta_county_overlap.dropna(subset=["geoid_zcta5_20", "geoid_county_20"])
+        write_table(edges, "zcta_to_county", f"{run.out_dir}/zcta_to_county")
         result = run.zcta_to_county()
         write_csv(result, f"{run.out_dir}/zcta_to_county_csv")
         run._stored["zcta_to_county_export"] = result
@@ -104,8 +105,10 @@ def zcta_to_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zcta_county_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every ZCTA-county edge with its score and average rank, for review."""
-    return assignment.ranked_candidates(_run(spark, source_dir).inputs.zcta_county_overlap)
+    """Every ZCTA-county edge with its score and average rank, for review; best first
+    within each ZCTA."""
+    ranked = assignment.ranked_candidates(_run(spark, source_dir).inputs.zcta_county_overlap)
+    return ranked.orderBy("geoid_zcta5_20", "rank")
 
 
 def _crosswalk(kind: str):

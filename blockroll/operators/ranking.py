@@ -24,23 +24,16 @@ from blockroll.specs import PERCENTILE_METRICS
 
 # Distinct values one window task ranks; a group with more is cut into buckets.
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-MAX_SPLIT_GROUPS = 64
+# Bounds compared at once when a value's bucket is looked up.
+BOUND_STEP = 64
 
 
-def _bucket_of(value: Column, bounds: list[float]) -> Column:
-    """Number of bounds <= value, as a balanced tree of comparisons."""
-    def pick(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value < F.lit(bounds[mid - 1]), pick(lo, mid - 1)).otherwise(pick(mid, hi))
-    return pick(0, len(bounds))
-
-
-def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets for ranking ``rows`` distinct values: one when a single task can sort them."""
-    return max(1, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
+def _bucket_of(value: Column, bounds: Column) -> Column:
+    """Number of ``bounds`` (ascending) <= value: first among every BOUND_STEP-th bound, then
+    among those up to the next one."""
+    coarse = F.filter(bounds, lambda b, i: ((i + 1) % BOUND_STEP == 0) & (b <= value))
+    passed = F.size(coarse) * BOUND_STEP
+    return passed + F.size(F.filter(F.slice(bounds, passed + 1, F.lit(BOUND_STEP)), lambda b: b <= value))
 
 
 def rows_before(counts: DataFrame, group: str, value: str, rows_per_bucket: int = ROWS_PER_BUCKET,
@@ -50,28 +43,25 @@ def rows_before(counts: DataFrame, group: str, value: str, rows_per_bucket: int
     ``counts`` holds one row per (group, value) with its number of rows ``n``; the
     group is never null, a null value is one tie after every number. ``known_small``
     skips the search for hot groups when no group can exceed ``rows_per_bucket``.
+
+    Every group with more distinct values than that is split. The bounds of its buckets
+    stay in a table with a row per such group, of which there are at most (distinct
+    values / rows_per_bucket); only the largest group's size comes to the driver.
     """
-    distinct = counts.groupBy(group).agg(F.count("*").alias("_d"))
-    hot = distinct.where(F.col("_d") > rows_per_bucket)
-    # Hot groups number at most (distinct values / rows_per_bucket): a small driver
-    # result, with their quantile boundaries.
-    hot_rows = [] if known_small else hot.collect()
-    bucket = F.lit(0)
-    if hot_rows:
-        # The bucket expression holds a comparison tree per split group, so the
-        # largest MAX_SPLIT_GROUPS groups are split and share MAX_BUCKETS buckets;
-        # any further hot group is ranked whole (still exact, in one task).
-        hot_rows = sorted(hot_rows, key=lambda r: -r["_d"])[:MAX_SPLIT_GROUPS]
-        buckets = min(max(2, MAX_BUCKETS // len(hot_rows)),
-                      bucket_count(max(r["_d"] for r in hot_rows), rows_per_bucket))
+    bucketed = counts.withColumn("_bucket", F.lit(0))
+    hot = counts.groupBy(group).agg(F.count("*").alias("_d")).where(F.col("_d") > rows_per_bucket)
+    largest = None if known_small else hot.agg(F.max("_d")).first()[0]
+    if largest:
+        buckets = -(-largest // rows_per_bucket)
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = (counts.where(F.col(value).isNotNull() & F.col(group).isin([r[group] for r in hot_rows]))
-                  .groupBy(group).agg(F.percentile_approx(value, probs, 10000).alias("_b")).collect())
-        for r in bounds:
-            cut = sorted(set(r["_b"] or []))
-            bucket = F.when(F.col(group) == F.lit(r[group]), _bucket_of(F.col(value), cut)).otherwise(bucket)
-        bucket = F.when(F.col(value).isNull(), F.lit(MAX_BUCKETS)).otherwise(bucket)
-    bucketed = counts.withColumn("_bucket", bucket)
+        bounds = (counts.where(F.col(value).isNotNull()).join(broadcast_if_small(hot.select(group)), group, "left_semi")
+                  .groupBy(group).agg(F.array_sort(F.array_distinct(
+                      F.percentile_approx(value, probs, max(10000, 10 * buckets)))).alias("_bounds")))
+        # Nulls form the last bucket; a group without bounds has only that and bucket 0.
+        bucket = (F.when(F.col(value).isNull(), F.lit(2**31 - 1))
+                  .when(F.col("_bounds").isNull(), F.lit(0)).otherwise(_bucket_of(F.col(value), F.col("_bounds"))))
+        bucketed = (counts.join(broadcast_if_small(bounds, BROADCAST_ROW_LIMIT // buckets + 1), group, "left")
+                    .withColumn("_bucket", bucket).drop("_bounds"))
     sizes = bucketed.groupBy(group, "_bucket").agg(F.sum("n").alias("_bucket_rows"))
     lower = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, "_bucket", F.coalesce(F.sum("_bucket_rows").over(lower), F.lit(0)).alias("_offset"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,11 +38,17 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def register_table(spark: SparkSession, name: str, location: str, partitioned: bool = False) -> None:
-    """Points catalog table ``name`` at the Parquet files under ``location``."""
+def register_table(spark: SparkSession, name: str, location: str, schema: StructType,
+                   partition_by: tuple[str, ...] = ()) -> None:
+    """Points catalog table ``name`` at the Parquet files under ``location``.
+
+    The schema is stated, so that a partitioned table without rows has one too.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-    if partitioned:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{location}'")
+    if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
@@ -54,7 +61,7 @@ def write_table(df: DataFrame, name: str, location: str, partition_by: tuple[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    register_table(spark, name, location, bool(partition_by))
+    register_table(spark, name, location, df.schema, partition_by)
     # Read back with the declared schema: partition values such as state code "01"
     # must stay text, not be inferred as numbers.
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)

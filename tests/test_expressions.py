@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockroll.functions.growth import relative_index, with_growth
-from blockroll.functions.text import build_geoid, parse_whole, repair_text
+from blockroll.functions.text import build_geoid, is_whole_number_text, parse_whole, repair_text
 
 INF = float("inf")
 
@@ -35,6 +35,15 @@ def test_relative_index_examples(spark):
     assert got[2] == INF and math.isnan(got[3]) and got[4] == 0 and got[5] is None
 
 
+def test_parse_takes_plain_decimals_only(spark):
+    texts = ["12d", "0x1p3", "12\n", "9007199254740993", "1e3", "+7", ".5", "1f"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.v for r in df.select(parse_whole(F.col("t")).alias("v")).collect()] == [
+        None, None, 12, 9007199254740993, 1000, 7, 0, None]
+    assert [r.w for r in df.select(is_whole_number_text(F.col("t")).alias("w")).collect()] == [
+        False, False, False, True, False, True, False, False]
+
+
 def test_parse_and_ids(spark):
     df = spark.createDataFrame([("x",), ("3.7",), ("-3.7",), ("12",), ("NA",), (None,)], "t string")
     assert [r.v for r in df.select(parse_whole(F.col("t")).alias("v")).collect()] == [None, 3, -3, 12, None, None]

@@ -92,14 +92,19 @@ def test_large_input_with_few_values_broadcasts_the_ranks(spark):
     assert got[0] == 1 and got[1] == 34 and got[2] == 67
 
 
-def test_more_hot_groups_than_are_split(spark):
-    from blockroll.operators import ranking
+def test_many_hot_groups_are_all_split(spark):
     rnd = random.Random(5)
-    # 70 groups, each with more distinct scores than a bucket holds: 64 are split,
-    # the rest are ranked whole; both must give the same exact ranks.
+    # 70 groups, each with more distinct scores than a bucket holds, rank as they do whole.
     rows = [(f"g{g}", f"k{g}_{i}", rnd.choice([1.0, 2.0, 3.0, 4.0, 5.0, None])) for g in range(70) for i in range(8)]
     df = spark.createDataFrame(rows, "g string, k string, s double")
     one = {(r.g, r.k): r.rank for r in average_rank_desc(df, "g", "s").collect()}
     split = {(r.g, r.k): r.rank for r in average_rank_desc(df, "g", "s", rows_per_bucket=2).collect()}
-    assert len({r[0] for r in rows}) > ranking.MAX_SPLIT_GROUPS
     assert one == split
+
+
+def test_buckets_of_many_bounds(spark):
+    from blockroll.operators import ranking
+    bounds = sorted({i * 3 for i in range(1000)})
+    df = spark.createDataFrame([(v, bounds) for v in (-1, 0, 1, 190, 191, 192, 1500, 2997, 9999)], "v long, b array<long>")
+    got = [r[0] for r in df.select(ranking._bucket_of(F.col("v"), F.col("b"))).collect()]
+    assert got == [sum(b <= v for b in bounds) for v in (-1, 0, 1, 190, 191, 192, 1500, 2997, 9999)]

@@ -34,6 +34,13 @@ def test_read_vintage_files_binds_by_name(spark):
     assert a.fetched_at is not None
 
 
+def test_read_vintage_files_with_quotes_and_blank_lines(spark, out_dir):
+    _write(out_dir, "01_Alabama_AddressBlockCountList_062022.txt",
+           b'"BLOCK GEOID","TOTAL HOUSING UNITS","TOTAL GROUP QUARTERS"\n"010010201001000","1,212",0\n\n')
+    rows = read_vintage_files(spark, out_dir).collect()
+    assert [(r.block_geoid, r.total_housing_units, r.total_group_quarters) for r in rows] == [("010010201001000", "1,212", "0")]
+
+
 def test_correspondence_and_latin1(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(d, "block-place-nm.csv", b"county,tract,block,place\nCounty code,Tract,Block,Place\n35039,0001.02,1000,1\n")
@@ -55,6 +62,12 @@ def test_write_table_round_trip_keeps_text_partitions(spark):
     assert again.count() == 1
 
 
+def test_write_partitioned_table_without_rows(spark, out_dir):
+    df = spark.createDataFrame([], "a long, state_code string")
+    assert write_table(df, "no_rows", os.path.join(out_dir, "t"), partition_by=("state_code",)).columns == ["a", "state_code"]
+    assert spark.table("no_rows").count() == 0
+
+
 def test_state_slices_snapshots_and_csv_round_trip(spark):
     from blockroll.sources.sinks import write_by_state, write_csv, write_parquet
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
