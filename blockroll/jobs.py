@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blockroll.operators import assignment, names
 from blockroll.plans import quality, reports
 from blockroll.plans.run import HousingRun
+from blockroll.sources.delivery import read_delivery
 from blockroll.sources.sinks import path_exists, write_csv, write_table
 from blockroll.specs import LOOKUP_PLACE_PAIRS, MEASURES, VINTAGES, Vintage
 from blockroll.streaming.ingest import StateVintageTotals, run_block_ingest, run_state_vintage_totals
@@ -24,6 +25,14 @@ def _run(spark: SparkSession, source_dir: str) -> HousingRun:
     return HousingRun.for_source(spark, source_dir)
 
 
+def tables_from_delivery(spark: SparkSession, folder: str, out_dir: str,
+                         database: str | None = None) -> dict[str, DataFrame]:
+    """Builds every published table from a folder of delivered text files, stores them under
+    ``out_dir`` and returns them by name."""
+    run = HousingRun(spark, read_delivery(spark, folder), out_dir, database)
+    return run.publish_all()
+
+
 # -- tables -----------------------------------------------------------------------
 
 def block_table(spark: SparkSession, source_dir: str) -> DataFrame:

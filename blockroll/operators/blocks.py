@@ -9,12 +9,14 @@ Plan shape: the count lines are shuffled once, hash-partitioned by the 15-charac
 block id. The exact-repeat removal, the part collapse and the four lookup joins all
 reuse that partitioning, so no further exchange touches the count side; only the
 lookups are shuffled to meet it. No key is hot at block grain (a block has a handful
-of lines), so a county holding a large share of the rows does not skew this plan.
+of lines), so a county holding a large share of the rows does not skew this plan. Lines
+without an id would all meet in one task there; they match no lookup, so they are summed
+per state on their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockroll.operators import counts
@@ -26,35 +28,53 @@ BLOCK_COLUMNS = ("state_code", BLOCK_ID, "block_geoid", *MEASURES, "block_part_r
                  "zcta_20", "place", "placename", "cousub", "mcdname", "ua", "uaname")
 
 
+def _typed(raw: DataFrame, vintages: tuple[Vintage, ...]) -> DataFrame:
+    """Distinct raw lines with state_code, vintage and parsed counts."""
+    return counts.parsed(raw.withColumns({"state_code": F.substring("file_name", 1, 2),
+                                          "vintage": counts.vintage_of(F.col("file_name"), vintages)}))
+
+
+def _vintage_sums(vintages: tuple[Vintage, ...]) -> dict[str, Column]:
+    """HU_v and gq_v: each vintage's sums over typed lines, null where it has no count."""
+    return {name: F.sum(F.when(F.col("vintage") == v.suffix, F.col(source)))
+            for v in vintages for name, source in ((v.hu, "hu"), (v.gq, "gq"))}
+
+
 def collapse_block_parts(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
     """One row per state_code and 15-character block, with HU_v and gq_v per vintage.
 
     Exact repeated lines count once. A block's measure in a vintage is the sum over its
     parts, 0 when it has no lines there or only null counts. block_part_recs counts the
-    distinct raw ids over all vintages, a null id counting as one; rows with a null id
-    form one null block per state.
+    distinct raw ids over all vintages. Lines without an id are left out.
     """
-    raw = counts.kept_lines(block_counts, vintages).select(*counts.RAW_COLUMNS)
+    raw = (counts.kept_lines(block_counts, vintages).where(F.col("block_geoid").isNotNull())
+           .select(*counts.RAW_COLUMNS))
     # One exchange: everything downstream is keyed by (a superset of) the block id.
     # Exact repeats are removed on the raw columns alone, a hash aggregation on keys.
-    lines = (raw.withColumn(BLOCK_ID, F.substring("block_geoid", 1, 15)).repartition(BLOCK_ID).distinct()
-             .withColumns({"state_code": F.substring("file_name", 1, 2),
-                           "vintage": counts.vintage_of(F.col("file_name"), vintages)}))
-    lines = counts.parsed(lines)
+    lines = _typed(raw.withColumn(BLOCK_ID, F.substring("block_geoid", 1, 15)).repartition(BLOCK_ID).distinct(),
+                   vintages)
     # Per raw id (a block part, or the block itself), then per block. Both run inside
-    # the block-id partitioning, and the number of raw ids is a plain row count (a null
-    # id is one group, so it counts once), so no row is expanded for a distinct count.
-    measures = [c for v in vintages for c in (v.hu, v.gq)]
-    per_id = []
-    for v in vintages:
-        in_v = F.col("vintage") == v.suffix
-        per_id.append(F.sum(F.when(in_v, F.col("hu"))).alias(v.hu))
-        per_id.append(F.sum(F.when(in_v, F.col("gq"))).alias(v.gq))
-    parts = lines.groupBy("state_code", BLOCK_ID, "block_geoid").agg(*per_id)
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in measures]
+    # the block-id partitioning, and the number of raw ids is a plain row count, so no row
+    # is expanded for a distinct count.
+    per_id = _vintage_sums(vintages)
+    parts = lines.groupBy("state_code", BLOCK_ID, "block_geoid").agg(*[s.alias(c) for c, s in per_id.items()])
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in per_id]
     return parts.groupBy("state_code", BLOCK_ID).agg(*sums, F.count("*").cast("long").alias("block_part_recs"))
 
 
+def unidentified_blocks(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+    """One null block per state for the lines without an id; a missing id counts as one raw id.
+
+    Repeats are removed on all columns and the sums combined before the shuffle, so any
+    number of such lines spreads over all tasks.
+    """
+    raw = (counts.kept_lines(block_counts, vintages).where(F.col("block_geoid").isNull())
+           .select(*counts.RAW_COLUMNS).distinct())
+    sums = [F.coalesce(s, F.lit(0)).cast("long").alias(c) for c, s in _vintage_sums(vintages).items()]
+    return (_typed(raw, vintages).groupBy("state_code").agg(*sums)
+            .withColumn("block_part_recs", F.lit(1).cast("long")))
+
+
 def one_per_block(lookup: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """A lookup reduced to one row per block id.
 
@@ -94,13 +114,21 @@ def remap_ids(blocks: DataFrame, ct_block_remap: DataFrame, state: str = REMAPPE
     return joined.withColumn("block_geoid", rollup_id).drop("block_fips_2022")
 
 
-def build_blocks(block_counts: DataFrame, zcta_blocks: DataFrame, place: DataFrame, cosub: DataFrame,
-                 ua: DataFrame, ct_block_remap: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
-    """The block table: aligned vintages, collapsed parts, geographies, remapped ids."""
+def identified_blocks(block_counts: DataFrame, zcta_blocks: DataFrame, place: DataFrame, cosub: DataFrame,
+                      ua: DataFrame, ct_block_remap: DataFrame,
+                      vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+    """The blocks that have an id, with geographies and remapped ids."""
     blocks = collapse_block_parts(block_counts, vintages)
     blocks = attach_geographies(blocks, zcta_blocks, place, cosub, ua)
-    blocks = remap_ids(blocks, ct_block_remap)
-    return blocks.select(*BLOCK_COLUMNS)
+    return remap_ids(blocks, ct_block_remap).select(*BLOCK_COLUMNS)
+
+
+def build_blocks(block_counts: DataFrame, zcta_blocks: DataFrame, place: DataFrame, cosub: DataFrame,
+                 ua: DataFrame, ct_block_remap: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+    """The block table: aligned vintages, collapsed parts, geographies, remapped ids, and
+    one null block for each state with lines that lack an id."""
+    known = identified_blocks(block_counts, zcta_blocks, place, cosub, ua, ct_block_remap, vintages)
+    return known.unionByName(unidentified_blocks(block_counts, vintages), allowMissingColumns=True)
 
 
 def remap_gaps(blocks: DataFrame, state: str = REMAPPED_STATE) -> DataFrame:

@@ -53,6 +53,23 @@ def parsed(lines: DataFrame) -> DataFrame:
     })
 
 
+def repeated_ids(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+    """Raw ids with more than one line in a file, where one is expected: file_name,
+    block_geoid and n_rows."""
+    return (kept_lines(block_counts, vintages).where(F.col("block_geoid").isNotNull())
+            .groupBy("file_name", "block_geoid").agg(F.count("*").cast("long").alias("n_rows"))
+            .where(F.col("n_rows") > 1))
+
+
+def unparsed_lines(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+    """Lines with a count that is no number at all, as delivered; such a count is null in
+    the block table."""
+    lines = parsed(kept_lines(block_counts, vintages))
+    lost = ((F.col("total_housing_units").isNotNull() & F.col("hu").isNull())
+            | (F.col("total_group_quarters").isNotNull() & F.col("gq").isNull()))
+    return lines.where(lost).select(*RAW_COLUMNS)
+
+
 def malformed_values(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
     """Count lines whose housing or group-quarters text is not a whole number.
 

@@ -2,8 +2,8 @@
 
 One plan per level: the parents (CBSA, county, state, nation) are bounded by US
 geography, checked for size and broadcast, then chained onto the child so every index
-is projected in one pass; the national percentiles follow (see
-:mod:`blockroll.operators.ranking`).
+is projected in one pass. The national percentiles come first, from the child's own stored
+table (see :mod:`blockroll.operators.ranking`), so ranking doesn't repeat those joins.
 """
 
 from __future__ import annotations
@@ -72,10 +72,9 @@ def area_indexes(child: DataFrame, parents: list[Parent], key_columns: list[str]
         keys_present = keys_present & F.col(k).isNotNull()
     if drop_null_keys_first:
         child = child.where(keys_present)
-    out = child
+    out = national_percentiles(child, PERCENTILE_METRICS)
     for parent in parents:
         out = attach_parent(out, parent)
-    out = national_percentiles(out, PERCENTILE_METRICS)
     out = out.where(keys_present)
     if cbsa_column is not None:
         out = out.withColumn(cbsa_column, F.coalesce(F.col(cbsa_column), F.lit(no_cbsa_label)))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from blockroll.functions.growth import nan_to_null
 from blockroll.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from blockroll.sources.sinks import checkpoint_root
 from blockroll.specs import PERCENTILE_METRICS
 
 # Distinct values one window task ranks; a group with more is cut into buckets.
@@ -91,10 +92,13 @@ def national_percentiles(df: DataFrame, metrics: tuple[tuple[str, str], ...] = P
 
     rank = 1 + rows with a smaller value (ties share the lowest rank); N = all rows of
     ``df``, including rows whose metric is null or NaN, which get a null percentile.
-    ``df`` should be a stored table or cheap to recompute: it is counted once first.
+    ``df`` should be a stored table or cheap to recompute: it is counted once, ranked once
+    for all metrics together, and then read for the result.
     """
     n = df.count()
-    ranks = value_ranks(df, metrics, rows_per_bucket, rows=n)
+    checkpoint_root(df.sparkSession)
+    # Every metric reads its own part of the ranks, so they are stored.
+    ranks = value_ranks(df, metrics, rows_per_bucket, rows=n).checkpoint()
     if n <= BROADCAST_ROW_LIMIT:
         # At most n distinct values per metric: small enough to broadcast.
         ranks = F.broadcast(ranks)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockroll.functions.growth import is_number
@@ -19,6 +20,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _column_stats(df: DataFrame, table: str, columns: list[str],
+                  stats: Callable[[str], dict[str, Column]]) -> DataFrame:
+    """One row per column of a table with the column's aggregates, from a single scan."""
+    rows = [F.struct(F.lit(c).alias("column_name"), *[v.alias(k) for k, v in stats(c).items()]) for c in columns]
+    return df.agg(F.array(*rows).alias("stats")).select(F.lit(table).alias("table_name"), F.inline("stats"))
+
+
 def delivery_audit(run: HousingRun) -> DataFrame:
     """Every expected state x vintage count file: its rows, fetch times, and whether it
     is missing. Unexpected files are not reported."""
@@ -71,14 +79,9 @@ def row_count_check(run: HousingRun, expected: dict[str, int] | None = None) ->
 
 def percentile_range_check(run: HousingRun) -> DataFrame:
     """Minimum, maximum and count of every national percentile; all must be in 1-100."""
-    parts = []
-    for level in INDEX_LEVELS:
-        df = run.indexes(level)
-        for c in PCTL_COLUMNS:
-            parts.append(df.agg(F.min(c).cast("int").alias("min_value"), F.max(c).cast("int").alias("max_value"),
-                                F.count(c).cast("long").alias("n_values"), F.count("*").cast("long").alias("n_rows"))
-                         .select(F.lit(f"{level}_indexes").alias("table_name"), F.lit(c).alias("column_name"),
-                                 "min_value", "max_value", "n_values", "n_rows"))
+    parts = [_column_stats(run.indexes(level), f"{level}_indexes", PCTL_COLUMNS, lambda c: {
+        "min_value": F.min(c).cast("int"), "max_value": F.max(c).cast("int"),
+        "n_values": F.count(c), "n_rows": F.count("*")}) for level in INDEX_LEVELS]
     ok = F.coalesce((F.col("min_value") >= 1) & (F.col("max_value") <= 100), F.lit(True))
     return _union(parts).withColumn("ok", ok)
 
@@ -86,17 +89,11 @@ def percentile_range_check(run: HousingRun) -> DataFrame:
 def missing_index_check(run: HousingRun) -> DataFrame:
     """Null, NaN and infinite values in every index column (three disjoint counts)."""
     parts = []
-    inf = float("inf")
     for level in INDEX_LEVELS:
         df = run.indexes(level)
-        for c in [c for c in df.columns if c.startswith("idx_")]:
-            col = F.col(c)
-            parts.append(df.agg(F.count("*").cast("long").alias("n_rows"),
-                                F.count_if(col.isNull()).cast("long").alias("n_null"),
-                                F.count_if(F.isnan(col)).cast("long").alias("n_nan"),
-                                F.count_if((col == inf) | (col == -inf)).cast("long").alias("n_infinite"))
-                         .select(F.lit(f"{level}_indexes").alias("table_name"), F.lit(c).alias("column_name"),
-                                 "n_rows", "n_null", "n_nan", "n_infinite"))
+        parts.append(_column_stats(df, f"{level}_indexes", [c for c in df.columns if c.startswith("idx_")], lambda c: {
+            "n_rows": F.count("*"), "n_null": F.count_if(F.col(c).isNull()), "n_nan": F.count_if(F.isnan(c)),
+            "n_infinite": F.count_if(F.abs(c) == float("inf"))}))
     return _union(parts)
 
 
@@ -152,16 +149,13 @@ def ct_remap_gaps(run: HousingRun) -> DataFrame:
 
 def lookup_coverage(run: HousingRun) -> DataFrame:
     """Per state and lookup: blocks, blocks matched, share, and HU_25 of unmatched blocks."""
-    b = run.block_table()
-    parts = []
-    for lookup, col in (("zcta", "zcta_20"), ("place", "place"), ("cousub", "cousub"), ("ua", "ua")):
-        parts.append(b.groupBy("state_code").agg(
-            F.count("*").cast("long").alias("n_blocks"),
-            F.count(col).cast("long").alias("n_matched"),
-            F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("HU_25"))), F.lit(0)).cast("long").alias("HU_25_unmatched"),
-        ).select("state_code", F.lit(lookup).alias("lookup"), "n_blocks", "n_matched",
-                 (F.col("n_matched") / F.col("n_blocks")).alias("share"), "HU_25_unmatched"))
-    return _union(parts)
+    per_lookup = [F.struct(
+        F.lit(lookup).alias("lookup"), F.count("*").alias("n_blocks"), F.count(col).alias("n_matched"),
+        (F.count(col) / F.count("*")).alias("share"),
+        F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("HU_25"))), F.lit(0)).cast("long").alias("HU_25_unmatched"))
+        for lookup, col in (("zcta", "zcta_20"), ("place", "place"), ("cousub", "cousub"), ("ua", "ua"))]
+    return (run.block_table().groupBy("state_code").agg(F.array(*per_lookup).alias("lookups"))
+            .select("state_code", F.inline("lookups")))
 
 
 def block_parts_report(run: HousingRun) -> DataFrame:

@@ -202,7 +202,7 @@ def crosswalk_review_sample(run: HousingRun, state_tag: str = "mn", n: int = 100
 
 def column_catalog(run: HousingRun) -> DataFrame:
     """A data dictionary of the published tables: one row per column, with its type,
-    nullability and 1-based position."""
+    nullability and 1-based position. It is stored as table metadata."""
     tables = run.publish_all()
     rows = []
     for level, df in tables.items():
@@ -211,4 +211,4 @@ def column_catalog(run: HousingRun) -> DataFrame:
             rows.append((TABLE_NAMES[level], f.name, f.dataType.simpleString(), None, bool(f.nullable), i, None))
     schema = ("table_name string, column_name string, data_type string, column_default string, "
               "is_nullable boolean, cid int, column_description string")
-    return run.spark.createDataFrame(rows, schema)
+    return run.store("metadata", lambda: run.spark.createDataFrame(rows, schema))

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockroll.operators import assignment, blocks, crosswalks, names, rollups
+from blockroll.operators import assignment, blocks, counts, crosswalks, names, rollups
 from blockroll.operators.indexes import PCTL_COLUMNS, Parent, area_indexes, index_columns
 from blockroll.operators.joins import broadcast_if_small
 from blockroll.sources.sinks import checkpoint_root, write_table
@@ -38,16 +38,22 @@ TABLE_NAMES = {
 
 INDEX_LEVELS = ("block_group", "tract", "county", "cbsa", "zcta", "cousub", "place")
 
-_RUNS: dict[tuple, "HousingRun"] = {}
+# The state of the inputs and the run over them, by session, source and output.
+_RUNS: dict[tuple, tuple[tuple, "HousingRun"]] = {}
 
 
 class HousingRun:
     """Shared, stored tables of one run; every query of the library reads from here."""
 
-    def __init__(self, spark: SparkSession, inputs: InputTables, out_dir: str):
+    def __init__(self, spark: SparkSession, inputs: InputTables, out_dir: str, database: str | None = None):
+        """``database`` is the catalog database of the run's tables, made if absent. Runs over
+        several sources in one catalog need one each; the current database is the default."""
         self.spark = spark
         self.inputs = inputs
         self.out_dir = out_dir.rstrip("/")
+        self.database = database
+        if database is not None:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.out_dir}/{database}'")
         self._stored: dict[str, DataFrame] = {}
         self._parents: dict[str, DataFrame] = {}
 
@@ -61,21 +67,28 @@ class HousingRun:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, out_dir: str | None = None) -> "HousingRun":
-        """The run over a folder of input tables; one per session, source and output."""
+        """The run over a folder of input tables; one per session, source and output.
+
+        Once an input file has changed, a new run begins, which overwrites the tables of
+        the one before.
+        """
         if out_dir is None:
             tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
             out_dir = f"{checkpoint_root(spark).rstrip('/')}/housing-{tag}"
         key = (spark.sparkContext.applicationId, source_dir, out_dir)
-        if key not in _RUNS:
-            _RUNS[key] = cls(spark, InputTables(spark, source_dir), out_dir)
-        return _RUNS[key]
+        inputs = InputTables(spark, source_dir)
+        state = inputs.state()
+        if key not in _RUNS or _RUNS[key][0] != state:
+            _RUNS[key] = (state, cls(spark, inputs, out_dir))
+        return _RUNS[key][1]
 
     # -- storage -------------------------------------------------------------------
     def store(self, name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Builds, writes and registers a table once per run; later calls read it."""
         if name not in self._stored:
             table = TABLE_NAMES.get(name, name)
-            self._stored[name] = write_table(build(), table, f"{self.out_dir}/{table}", partition_by)
+            qualified = f"`{self.database}`.{table}" if self.database else table
+            self._stored[name] = write_table(build(), qualified, f"{self.out_dir}/{table}", partition_by)
         return self._stored[name]
 
     # -- inputs and bridges -------------------------------------------------------
@@ -102,12 +115,24 @@ class HousingRun:
 
     # -- block table and rollups --------------------------------------------------
     def block_table(self) -> DataFrame:
+        """The block table. Its build also stores what is wrong with the count lines: tables
+        hu_block_repeated_ids and hu_block_quarantine."""
         def build():
             i = self.inputs
+            self.repeated_ids()
+            self.quarantine()
             return blocks.build_blocks(i.block_counts, i.zcta_blocks, self.crosswalk("place"),
                                        self.crosswalk("cosub"), self.crosswalk("ua"), i.ct_block_remap)
         return self.store("block", build, partition_by=("state_code",))
 
+    def repeated_ids(self) -> DataFrame:
+        """Raw ids with more than one line in a count file."""
+        return self.store("hu_block_repeated_ids", lambda: counts.repeated_ids(self.inputs.block_counts))
+
+    def quarantine(self) -> DataFrame:
+        """Count lines with a count that isn't a number."""
+        return self.store("hu_block_quarantine", lambda: counts.unparsed_lines(self.inputs.block_counts))
+
     def levels(self) -> DataFrame:
         """All rollup levels from one pass over the stored block table."""
         def build():

@@ -38,6 +38,16 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def files_state(spark: SparkSession, location: str) -> tuple[int, int, int] | None:
+    """Time of change, bytes and number of files at ``location``; None if it is absent."""
+    if not path_exists(spark, location):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = files.getContentSummary(hpath)
+    return files.getFileStatus(hpath).getModificationTime(), size.getLength(), size.getFileCount()
+
+
 def register_table(spark: SparkSession, name: str, location: str, schema: StructType,
                    partition_by: tuple[str, ...] = ()) -> None:
     """Points catalog table ``name`` at the Parquet files under ``location``.

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blockroll.sources.sinks import files_state
+
 # The input tables of the pipeline and the columns the operators use.
 INPUT_COLUMNS: dict[str, tuple[str, ...]] = {
     "block_counts": ("file_name", "block_geoid", "total_housing_units", "total_group_quarters", "fetched_at"),
@@ -55,5 +57,10 @@ class InputTables:
             return self.table(name)
         raise AttributeError(name)
 
+    def state(self) -> tuple:
+        """Time of change, bytes and number of files of each table in the folder; it differs
+        once a table was written anew."""
+        return tuple(files_state(self.spark, f"{self.root.rstrip('/')}/{name}.parquet") for name in INPUT_COLUMNS)
+
     def with_table(self, name: str, df: DataFrame) -> "InputTables":
         return InputTables(self.spark, self.root, {**self.overrides, name: df})

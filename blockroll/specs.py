@@ -170,8 +170,6 @@ LEVELS: tuple[Level, ...] = (
     Level("cbsa", "cbsa23", source="cbsa23", per_state=False),
 )
 
-LEVELS_BY_NAME: dict[str, Level] = {lv.name: lv for lv in LEVELS}
-
 # Default (place code, state) pairs of the place lookup: places present in most
 # deliveries, one pair listed twice and one that matches nothing.
 LOOKUP_PLACE_PAIRS: tuple[tuple[str, str], ...] = (

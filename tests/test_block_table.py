@@ -1,3 +1,6 @@
+import os
+
+from blockroll.plans import quality
 from blockroll.plans.run import HousingRun
 from inputs import count_line, inputs
 
@@ -93,3 +96,44 @@ def test_null_ids_form_one_null_block_per_state(spark, out_dir):
     n = b[None]
     # The missing id is one raw id of its own.
     assert (n.state_code, n.HU_20, n.HU_25, n.block_part_recs, n.block_geoid) == ("27", 4, 6, 1, None)
+
+
+def test_build_reports_repeated_ids_and_quarantines_bad_counts(spark, out_dir):
+    # Made-up count lines: one id sent twice with different counts, and one count that is no number.
+    lines = [count_line("20", "072025", "200010001001000", "7"), count_line("20", "072025", "200010001001000", "8"),
+             count_line("20", "072024", "200010001001000", "7"),
+             count_line("20", "072025", "200010001002000", "n/a"), count_line("20", "072025", "200010001003000", None)]
+    _run(spark, out_dir, block_counts=lines).block_table()
+    assert [(r.block_geoid, r.n_rows) for r in spark.table("hu_block_repeated_ids").collect()] == [("200010001001000", 2)]
+    assert [(r.block_geoid, r.total_housing_units) for r in spark.table("hu_block_quarantine").collect()] == \
+        [("200010001002000", "n/a")]
+
+
+def test_changed_inputs_start_a_new_run(spark, out_dir):
+    source = os.path.join(out_dir, "source")
+
+    def write(hu):
+        tables = inputs(spark, block_counts=[count_line("20", "072025", "200010001001000", hu)]).overrides
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{source}/{name}.parquet")
+    total = lambda: [r.HU_25 for r in HousingRun.for_source(spark, source, f"{out_dir}/out").block_table().collect()]
+    write("7")
+    run = HousingRun.for_source(spark, source, f"{out_dir}/out")
+    assert total() == [7] and HousingRun.for_source(spark, source, f"{out_dir}/out") is run
+    write("12345")
+    assert total() == [12345] and spark.table("hu_block").first().HU_25 == 12345
+
+
+def test_runs_with_their_own_database(spark, out_dir):
+    for name, hu in (("first_source", "1"), ("second_source", "2")):
+        lines = [count_line("20", "072025", "200010001001000", hu)]
+        HousingRun(spark, inputs(spark, block_counts=lines), f"{out_dir}/{name}", database=name).block_table()
+    assert [spark.table(f"{d}.hu_block").first().HU_25 for d in ("first_source", "second_source")] == [1, 2]
+
+
+def test_lookup_coverage_scans_the_block_table_once(spark, out_dir):
+    lines = [count_line("20", "072025", "200010001001000", "3"), count_line("20", "072025", "200010001002000", "5")]
+    df = quality.lookup_coverage(_run(spark, out_dir, block_counts=lines, zcta_blocks=[("200010001001000", "67001")]))
+    assert {(r.lookup, r.n_blocks, r.n_matched, r.share, r.HU_25_unmatched) for r in df.collect()} == {
+        ("zcta", 2, 1, 0.5, 5), ("place", 2, 0, 0.0, 8), ("cousub", 2, 0, 0.0, 8), ("ua", 2, 0, 0.0, 8)}
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

@@ -39,7 +39,7 @@ def test_block_table_shuffles_count_lines_once_when_lookups_are_large(spark, dat
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        df = blocks.build_blocks(i.block_counts, i.zcta_blocks, *xw, i.ct_block_remap)
+        df = blocks.identified_blocks(i.block_counts, i.zcta_blocks, *xw, i.ct_block_remap)
         lines = _plan(df).split("\n")
     finally:
         for k, v in saved.items():

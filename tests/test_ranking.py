@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from blockroll.operators.ranking import average_rank_desc, national_percentiles
+from blockroll.operators.ranking import average_rank_desc, national_percentiles, value_ranks
 
 INF = float("inf")
 
@@ -52,7 +52,7 @@ def test_average_rank(spark):
 
 def test_no_single_task_window_for_large_inputs(spark):
     df = spark.range(200).select(F.col("id").cast("double").alias("v"))
-    plan = national_percentiles(df, (("p", "v"),), rows_per_bucket=20)._jdf.queryExecution().executedPlan().toString()
+    plan = value_ranks(df, (("p", "v"),), rows_per_bucket=20)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
 
 
