@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockroll.operators import assignment, names
-from blockroll.plans import quality, reports
+from blockroll.plans import neighbors, quality, reports
 from blockroll.plans.run import HousingRun
 from blockroll.sources.delivery import read_delivery
 from blockroll.sources.sinks import path_exists, write_csv, write_table
 from blockroll.specs import LOOKUP_PLACE_PAIRS, MEASURES, VINTAGES, Vintage
 from blockroll.streaming.ingest import StateVintageTotals, run_block_ingest, run_state_vintage_totals
+from blockroll.streaming.late import LateLines, run_late_line_alerts
 from blockroll.streaming.upsert import BlockStore
 
 
@@ -29,8 +30,23 @@ def tables_from_delivery(spark: SparkSession, folder: str, out_dir: str,
                          database: str | None = None) -> dict[str, DataFrame]:
     """Builds every published table from a folder of delivered text files, stores them under
     ``out_dir`` and returns them by name."""
-    run = HousingRun(spark, read_delivery(spark, folder), out_dir, database)
-    return run.publish_all()
+    return _delivered_run(spark, folder, out_dir, database).publish_all()
+
+
+def release_from_files(spark: SparkSession, folder: str, out_dir: str, database: str | None = None) -> DataFrame:
+    """Publishes a release from a folder of delivered text files and returns the rows and
+    housing totals of each table. Also stores the data dictionary (table metadata) and what
+    columns the files lack (table missing_columns)."""
+    run = _delivered_run(spark, folder, out_dir, database)
+    reports.column_catalog(run)
+    return reports.release_summary(run)
+
+
+def _delivered_run(spark: SparkSession, folder: str, out_dir: str, database: str | None) -> HousingRun:
+    inputs, missing = read_delivery(spark, folder)
+    run = HousingRun(spark, inputs, out_dir, database)
+    run.store("missing_columns", lambda: missing)
+    return run
 
 
 # -- tables -----------------------------------------------------------------------
@@ -252,6 +268,31 @@ def county_cbsa_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.county_cbsa_members(_run(spark, source_dir))
 
 
+def block_growth_by_cbsa_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Housing growth in metropolitan, micropolitan and other areas within each state."""
+    return reports.block_growth_by_cbsa_type(_run(spark, source_dir))
+
+
+def new_block_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each county's growth split into units on new blocks, units added to others, and losses."""
+    return reports.new_block_growth(_run(spark, source_dir))
+
+
+def district_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Housing of each school district, with its allocated share of every block."""
+    return reports.district_rollup(_run(spark, source_dir))
+
+
+def county_neighbor_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each county's growth beside the housing-weighted growth of its adjacent counties."""
+    return neighbors.county_neighbor_growth(_run(spark, source_dir))
+
+
+def growth_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adjoining counties that outgrow the nation, joined into regions."""
+    return neighbors.growth_regions(_run(spark, source_dir))
+
+
 # -- checks -----------------------------------------------------------------------
 
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,6 +300,11 @@ def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.delivery_audit(_run(spark, source_dir))
 
 
+def file_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each count file's listed lines against the publisher's own total."""
+    return quality.file_total_check(_run(spark, source_dir))
+
+
 def row_count_check(spark: SparkSession, source_dir: str, expected: dict[str, int] | None = None) -> DataFrame:
     """Rows of every built level and index table, against optional expected sizes."""
     return quality.row_count_check(_run(spark, source_dir), expected)
@@ -380,6 +426,18 @@ def state_vintage_totals_stream(spark: SparkSession, landing: str, location: str
     return totals.current()
 
 
+def late_line_alert_stream(spark: SparkSession, landing: str, location: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count files arriving under ``landing`` that have lines fetched more than a day after
+    their first; restartable like :func:`block_ingest_stream`. The number of such files in
+    each batch is kept under ``location`` (see :meth:`LateLines.alerts`)."""
+    store = LateLines(spark, location)
+    if path_exists(spark, landing):  # before the first delivery nothing has arrived
+        run_late_line_alerts(spark, landing, store, f"{location.rstrip('/')}/_stream_checkpoint",
+                             max_files_per_trigger)
+    return store.late_files()
+
+
 def fastest_growing_counties_flagship(spark: SparkSession, source_dir: str, min_base: int = 200,
                                       k: int = 10) -> DataFrame:
     """The k counties of more than ``min_base`` units in 2020 that grew fastest since,

@@ -61,6 +61,18 @@ def late_fetch_report(run: HousingRun, late_after_hours: float = 24.0) -> DataFr
             .where(F.col("n_late") > 0))
 
 
+def file_total_check(run: HousingRun) -> DataFrame:
+    """Each count file's listed lines against its publisher's own total; a difference shows
+    an incomplete file. Exact repeats count once."""
+    lines = counts.parsed(run.inputs.block_counts.select(*counts.RAW_COLUMNS).distinct())
+    listed = counts.not_total(F.col("block_geoid"))
+    sums = lines.groupBy("file_name").agg(
+        F.count_if(listed).cast("long").alias("n_lines"),
+        F.coalesce(F.sum(F.when(listed, F.col("hu"))), F.lit(0)).cast("long").alias("listed_hu"),
+        F.sum(F.when(~listed, F.col("hu"))).cast("long").alias("publisher_hu"))
+    return sums.withColumn("diff_hu", F.col("listed_hu") - F.col("publisher_hu"))
+
+
 def row_count_check(run: HousingRun, expected: dict[str, int] | None = None) -> DataFrame:
     """Row count of each built level and index table, against expected sizes."""
     expected = expected or {}

@@ -231,3 +231,61 @@ _COUNTED = (
 ROW_COUNT_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS level, (SELECT COUNT(*) FROM ({sql}))::BIGINT AS n_rows, NULL::BIGINT AS expected, "
     f"NULL::BOOLEAN AS ok" for name, sql in _COUNTED)
+
+_HU = "TRY_CAST(trunc(TRY_CAST(total_housing_units AS DOUBLE)) AS BIGINT)"
+FILE_TOTAL_CHECK_SQL = f"""SELECT *, listed_hu - publisher_hu AS diff_hu FROM (
+  SELECT file_name, COUNT(*) FILTER (WHERE NOT total)::BIGINT AS n_lines,
+    COALESCE(SUM(hu) FILTER (WHERE NOT total), 0)::BIGINT AS listed_hu, SUM(hu) FILTER (WHERE total)::BIGINT AS publisher_hu
+  FROM (SELECT DISTINCT *, COALESCE(contains(block_geoid, 'TOTAL'), FALSE) AS total, {_HU} AS hu FROM block_counts)
+  GROUP BY file_name)"""
+
+BLOCK_GROWTH_BY_CBSA_TYPE_SQL = R.with_blocks(f"""SELECT *, {R.GROWTH} FROM (
+  SELECT b.state_code, br.cbsa_type, {", ".join(f"SUM({c})::BIGINT AS {c}" for c in _TOTALS.split(", ")[:-1])},
+    COUNT(*)::BIGINT AS block_recs
+  FROM blocks b LEFT JOIN bridge br ON br.county = substr(b.block_geoid, 1, 5) GROUP BY ALL)""")
+
+NEW_BLOCK_GROWTH_SQL = R.with_blocks("""SELECT state_code, substr(block_geoid, 1, 5) AS co_fips,
+  COUNT(*) FILTER (WHERE HU_20 = 0 AND HU_25 > 0)::BIGINT AS n_new_blocks,
+  SUM(CASE WHEN HU_20 = 0 THEN HU_25 ELSE 0 END)::BIGINT AS new_block_units,
+  SUM(CASE WHEN HU_20 <> 0 THEN greatest(HU_25 - HU_20, 0) ELSE 0 END)::BIGINT AS infill_units,
+  SUM(CASE WHEN HU_20 <> 0 THEN greatest(HU_20 - HU_25, 0) ELSE 0 END)::BIGINT AS lost_units,
+  (SUM(HU_25) - SUM(HU_20))::BIGINT AS hg_20_25
+FROM blocks GROUP BY ALL""")
+
+_COUNTIES = """counties AS (SELECT co_fips, SUM(HU_20) AS HU_20, SUM(HU_24) AS HU_24, SUM(HU_25) AS HU_25
+  FROM co WHERE co_fips IS NOT NULL GROUP BY co_fips)"""
+_PAIRS_OF_COUNTIES = """pairs AS (SELECT county_geoid AS a, neighbor_geoid AS b FROM county_adjacency WHERE county_geoid <> neighbor_geoid
+  UNION SELECT neighbor_geoid, county_geoid FROM county_adjacency WHERE county_geoid <> neighbor_geoid)"""
+
+COUNTY_NEIGHBOR_GROWTH_SQL = f"""WITH {R.BLOCKS_CTE}, {_COUNTIES}, {_PAIRS_OF_COUNTIES},
+around AS (SELECT a, COUNT(*) AS n, SUM(HU_20) AS n20, SUM(HU_24) AS n24, SUM(HU_25) AS n25
+           FROM pairs JOIN counties ON co_fips = b GROUP BY a)
+SELECT co_fips, {R.ieee("HU_25", "HU_20")} AS hgi_20_25, {R.ieee("HU_25", "HU_24")} AS hgi_25,
+  COALESCE(n, 0)::BIGINT AS n_neighbors, {R.ieee("n25", "n20")} AS neighbor_hgi_20_25, {R.ieee("n25", "n24")} AS neighbor_hgi_25
+FROM counties LEFT JOIN around ON a = co_fips"""
+
+# Every county starts as its own region and passes the smallest id on to its neighbours.
+GROWTH_REGIONS_SQL = f"""WITH RECURSIVE {R.BLOCKS_CTE}, {_COUNTIES}, {_PAIRS_OF_COUNTIES},
+fast AS MATERIALIZED (SELECT co_fips, HU_25 - HU_20 AS gain FROM counties
+  WHERE HU_25 > 0 AND (HU_20 = 0 OR HU_25 / HU_20 > (SELECT hgi_20_25 FROM us_g))),
+links AS MATERIALIZED (SELECT a, b FROM pairs JOIN fast f ON f.co_fips = a JOIN fast g ON g.co_fips = b),
+reached AS (SELECT co_fips, co_fips AS r FROM fast UNION SELECT b, r FROM reached JOIN links ON a = co_fips),
+regions AS (SELECT co_fips, MIN(r) AS region_id FROM reached GROUP BY co_fips)
+SELECT co_fips, region_id, COUNT(*) OVER (PARTITION BY region_id)::BIGINT AS region_counties,
+  (SUM(gain) OVER (PARTITION BY region_id))::BIGINT AS region_hg_20_25 FROM regions JOIN fast USING (co_fips)"""
+
+_SPLIT = ", ".join(f"SUM({c} * share)::DOUBLE AS {c}" for c in _TOTALS.split(", ")[:-1])
+DISTRICT_ROLLUP_SQL = f"""WITH {R.BLOCKS_CTE},
+shares AS (SELECT county || replace(tract, '.', '') || block AS geoid, sduni20, COALESCE(TRY_CAST(afact2 AS DOUBLE), 0) AS share
+  FROM (SELECT DISTINCT * FROM block_district_raw WHERE regexp_matches(county, '^[0-9]{{5}}$'))),
+sums AS (SELECT state_code, sduni20, {_SPLIT} FROM (
+  SELECT b.*, s.sduni20, CASE WHEN s.geoid IS NULL THEN 1.0::DOUBLE ELSE s.share END AS share
+  FROM blocks b LEFT JOIN shares s ON s.geoid = b.block_geoid_2020) GROUP BY ALL)
+SELECT *, {R.ieee("HU_24", "HU_20")} AS hgi_20_24, {R.ieee("HU_25", "HU_24")} AS hgi_25, {R.ieee("HU_25", "HU_20")} AS hgi_20_25
+FROM sums"""
+
+# Rows and housing totals of each published table.
+RELEASE_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT 'hu_{name}' AS table_name, COUNT(*)::BIGINT AS n_rows, "
+    + ", ".join(f"{'NULL' if name.endswith('_indexes') else f'SUM({c})'}::BIGINT AS {c}" for c in ("HU_20", "HU_24", "HU_25"))
+    + f" FROM ({sql})" for name, sql in _COUNTED)

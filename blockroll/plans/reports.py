@@ -3,12 +3,16 @@ rankings and summaries. Each takes a :class:`~blockroll.plans.run.HousingRun`.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockroll.functions.growth import is_number, nan_to_null
+from blockroll.functions.growth import ieee_divide, is_number, nan_to_null, with_growth
+from blockroll.operators.allocation import allocated_rollup, block_shares
 from blockroll.operators.joins import broadcast_if_small
-from blockroll.plans.run import HousingRun
+from blockroll.plans.run import TABLE_NAMES, TOTALS, HousingRun
+from blockroll.specs import PERIODS
 
 
 def _layer(run: HousingRun, layer: str) -> DataFrame:
@@ -184,6 +188,50 @@ def county_cbsa_members(run: HousingRun) -> DataFrame:
                     F.coalesce("cbsa_HU_25", F.lit(0)).cast("long").alias("cbsa_HU_25")))
 
 
+def block_growth_by_cbsa_type(run: HousingRun) -> DataFrame:
+    """Growth in metropolitan, micropolitan and other areas of each state; a CBSA that spans
+    states counts in each with its own blocks. Other areas have a null cbsa_type."""
+    types = run.small_bridge().select(F.col("county").alias("co_fips"), "cbsa_type")
+    sums = (run.rollup("county").join(types, "co_fips", "left").groupBy("state_code", "cbsa_type")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in TOTALS]))
+    return with_growth(sums)
+
+
+def new_block_growth(run: HousingRun) -> DataFrame:
+    """Each county's growth since 2020 as units on blocks that were empty then, units added
+    to other blocks, and losses."""
+    gain = F.col("HU_25") - F.col("HU_20")
+    empty = F.col("HU_20") == 0
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("long")
+    return (run.block_table().groupBy("state_code", F.substring("block_geoid", 1, 5).alias("co_fips"))
+            .agg(F.count_if(empty & (F.col("HU_25") > 0)).cast("long").alias("n_new_blocks"),
+                 total(empty, gain).alias("new_block_units"),
+                 total(~empty & (gain > 0), gain).alias("infill_units"),
+                 total(~empty & (gain < 0), -gain).alias("lost_units"),
+                 F.sum(gain).cast("long").alias("hg_20_25")))
+
+
+def district_rollup(run: HousingRun) -> DataFrame:
+    """Housing of each school district, blocks split by the part that lies in the district."""
+    code = "sduni20"
+    sums = allocated_rollup(run.block_table(), block_shares(run.inputs.block_district_raw, code), code)
+    ratios = {p.ratio: ieee_divide(F.col(f"HU_{p.end}"), F.col(f"HU_{p.start}")) for p in PERIODS}
+    return sums.withColumns(ratios)
+
+
+def release_summary(run: HousingRun) -> DataFrame:
+    """Rows of every published table, and the housing totals of those that hold counts."""
+    parts = []
+    for level, df in run.publish_all().items():
+        totals = [(F.sum(c) if c in df.columns else F.first(F.lit(None))).cast("long").alias(c)
+                  for c in ("HU_20", "HU_24", "HU_25")]
+        parts.append(df.agg(F.count("*").cast("long").alias("n_rows"), *totals)
+                     .select(F.lit(TABLE_NAMES[level]).alias("table_name"), "n_rows", "HU_20", "HU_24", "HU_25"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def crosswalk_profiles(run: HousingRun) -> DataFrame:
     """Blocks and 2020 population per county and area, for the three crosswalks."""
     from blockroll.operators import crosswalks
@@ -206,7 +254,6 @@ def column_catalog(run: HousingRun) -> DataFrame:
     tables = run.publish_all()
     rows = []
     for level, df in tables.items():
-        from blockroll.plans.run import TABLE_NAMES
         for i, f in enumerate(df.schema.fields, start=1):
             rows.append((TABLE_NAMES[level], f.name, f.dataType.simpleString(), None, bool(f.nullable), i, None))
     schema = ("table_name string, column_name string, data_type string, column_default string, "

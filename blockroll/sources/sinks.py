@@ -8,6 +8,7 @@ overwrites the previous output and readers find it by name.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,6 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or d
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared checkpoint folder and read back.
+
+    Cuts the lineage: a lost executor re-reads the stored rows instead of repeating the
+    work behind them, and several readers share one computation.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """True when ``location`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

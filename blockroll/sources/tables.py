@@ -1,6 +1,6 @@
 """Inputs of the housing pipeline.
 
-The pipeline works on ten input tables. They can come from a folder of Parquet
+The pipeline works on eleven input tables. They can come from a folder of Parquet
 tables (one ``<name>.parquet`` per table) or from the delivered text files, through
 the readers in :mod:`blockroll.sources.files`. Every reader returns the same
 string-typed schema, so the operators never see how an input arrived.
@@ -23,6 +23,7 @@ INPUT_COLUMNS: dict[str, tuple[str, ...]] = {
                         "pop20", "intptlat", "intptlon", "afact", "afact2"),
     "block_ua_raw": ("file_name", "county", "tract", "block", "ua", "countyname", "uaname",
                      "pop20", "intptlat", "intptlon", "afact", "afact2"),
+    "block_district_raw": ("file_name", "county", "tract", "block", "sduni20", "sduniname", "afact", "afact2"),
     "zcta_blocks": ("geoid_tabblock_20", "geoid_zcta5_20"),
     "zcta_county_overlap": ("geoid_zcta5_20", "geoid_county_20", "arealand_zcta5_20",
                             "arealand_county_20", "arealand_part"),

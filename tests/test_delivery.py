@@ -38,3 +38,5 @@ def test_delivered_files_become_published_tables(spark, out_dir):
     assert tables["county_indexes"].first().cbsa23 == "10000"
     assert tables["zcta_indexes"].count() == 1
     assert spark.table("county_to_cbsa").first().cbsa_name == "Iolá"
+    lacking = {(r.file_name, r.column_name) for r in spark.table("missing_columns").collect()}
+    assert ("block-place-mo.csv", "countyname") in lacking and ("block-cosub-ks.csv", "county") not in lacking

@@ -3,10 +3,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from blockroll.sources.files import normalize_name, read_correspondence, read_encoded_csv, read_vintage_files
+from blockroll.sources.files import headed_files, normalize_name, read_headed
 from blockroll.sources.sinks import write_table
 
 
+COUNTS = ("block_geoid", "total_housing_units", "total_group_quarters")
+
+
 def _write(folder, name, data: bytes):
     with open(os.path.join(folder, name), "wb") as f:
         f.write(data)
@@ -19,14 +22,14 @@ def test_normalize_name():
     assert normalize_name("Año") == "ano"
 
 
-def test_read_vintage_files_binds_by_name(spark):
+def test_columns_bind_by_each_header(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(d, "01_Alabama_AddressBlockCountList_062022.txt",
            b"BLOCK GEOID,TOTAL HOUSING UNITS,TOTAL GROUP QUARTERS\n010010201001000,12,0\n")
     # Same columns in another order: must still land in the right columns.
     _write(d, "01_Alabama_AddressBlockCountList_072024.txt",
            b"TOTAL GROUP QUARTERS,BLOCK GEOID,TOTAL HOUSING UNITS\n3,010010201001000,15\n")
-    rows = {r.file_name: r for r in read_vintage_files(spark, d).collect()}
+    rows = {r.file_name: r for r in read_headed(spark, headed_files(spark, d), COUNTS).collect()}
     a = rows["01_Alabama_AddressBlockCountList_062022.txt"]
     b = rows["01_Alabama_AddressBlockCountList_072024.txt"]
     assert (a.block_geoid, a.total_housing_units, a.total_group_quarters) == ("010010201001000", "12", "0")
@@ -34,21 +37,30 @@ def test_read_vintage_files_binds_by_name(spark):
     assert a.fetched_at is not None
 
 
-def test_read_vintage_files_with_quotes_and_blank_lines(spark, out_dir):
+def test_quotes_and_blank_lines(spark, out_dir):
     _write(out_dir, "01_Alabama_AddressBlockCountList_062022.txt",
            b'"BLOCK GEOID","TOTAL HOUSING UNITS","TOTAL GROUP QUARTERS"\n"010010201001000","1,212",0\n\n')
-    rows = read_vintage_files(spark, out_dir).collect()
+    rows = read_headed(spark, headed_files(spark, out_dir), COUNTS).collect()
     assert [(r.block_geoid, r.total_housing_units, r.total_group_quarters) for r in rows] == [("010010201001000", "1,212", "0")]
 
 
-def test_correspondence_and_latin1(spark):
-    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _write(d, "block-place-nm.csv", b"county,tract,block,place\nCounty code,Tract,Block,Place\n35039,0001.02,1000,1\n")
-    _write(d, "other.csv", b"a\n1\n")
-    df = read_correspondence(spark, d, "place")
-    assert df.count() == 2 and set(df.columns) >= {"county", "tract", "block", "place", "file_name"}
-    _write(d, "cbsa.csv", b"county,cbsaname23\n01001,E\xf1a\n")
-    assert read_encoded_csv(spark, os.path.join(d, "cbsa.csv")).first().cbsaname23 == "Eña"
+def test_values_with_line_breaks_read_back(spark, out_dir):
+    _write(out_dir, "a.csv", '\ncounty,tract,name\n01,"x, ""y""\nz",\n\n02,"",é\n'.encode())
+    _write(out_dir, "b.csv", b"Tract,COUNTY\n7,03\n")
+    _write(out_dir, "other.csv", b"a\n1\n")
+    files = headed_files(spark, out_dir, "*.csv")
+    assert [(f.name, f.multiline, f.columns) for f in files] == [
+        ("a.csv", True, ["county", "tract", "name"]), ("b.csv", False, ["tract", "county"]), ("other.csv", False, ["a"])]
+    rows = read_headed(spark, files, ("county", "tract")).orderBy("county").collect()
+    assert [(r.county, r.tract, r.name, r.file_name) for r in rows] == [
+        ("01", 'x, "y"\nz', None, "a.csv"), ("02", "", "é", "a.csv"), ("03", "7", None, "b.csv")]
+    assert read_headed(spark, files, ("nothing",)) is None
+
+
+def test_single_byte_encoding(spark, out_dir):
+    _write(out_dir, "cbsa.csv", b"county,cbsaname23\n01001,E\xf1a\n")
+    rows = read_headed(spark, headed_files(spark, out_dir), ("county",), "ISO-8859-1")
+    assert rows.first().cbsaname23 == "Eña"
 
 
 def test_write_table_round_trip_keeps_text_partitions(spark):
