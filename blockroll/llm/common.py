@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockroll.sources.sinks import checkpoint_root
-
 # Characters of text handled at once inside a task, so that a batch of very long
 # documents takes no more memory than a batch of short ones.
 CHARS_PER_SLICE = 1_500_000
@@ -24,17 +21,6 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet to the shared checkpoint folder and read back.
-
-    Cuts the lineage: a lost executor re-reads the stored rows instead of repeating the
-    work behind them, and several readers share one computation.
-    """
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_row_id(df: DataFrame, name: str) -> DataFrame:
     """Adds a number that is unique to each row, also among rows that repeat exactly."""
     return df.withColumn(name, F.monotonically_increasing_id())

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockroll.llm.common import free_name, stored, text_slices, with_row_id
+from blockroll.llm.common import free_name, text_slices, with_row_id
+from blockroll.sources.sinks import stored
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8

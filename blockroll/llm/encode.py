@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockroll.llm.bpe import Vocabulary
-from blockroll.llm.common import most_frequent, stored, text_slices
+from blockroll.llm.common import most_frequent, text_slices
 from blockroll.llm.lexicon import Lexicon, compile_lexicon
-from blockroll.sources.sinks import checkpoint_root
+from blockroll.sources.sinks import checkpoint_root, stored
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 200_000

@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockroll.llm.common import free_name, stored, with_row_id
-from blockroll.llm.components import components
+from blockroll.llm.common import free_name, with_row_id
+from blockroll.operators.components import components
+from blockroll.sources.sinks import stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockroll.llm.bpe import Vocabulary
-from blockroll.llm.common import most_frequent, stored, text_slices, with_row_id
+from blockroll.llm.common import most_frequent, text_slices, with_row_id
 from blockroll.llm.encode import SEPARATORS, read_vocabulary
+from blockroll.sources.sinks import stored
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
