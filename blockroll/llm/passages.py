@@ -2,9 +2,9 @@
 
 Texts are cut into units: lines, and within a line its sentences, so that a passage pasted
 into another paragraph is found too. Units are normalised (case, spaces), and their
-digests grouped over the whole corpus. The occurrence that ranks first stays; the others
-are reported with their places in the original text. Repeated units count where they make
-up a passage: a short line that many documents share is a phrase, not a copy.
+digests grouped over the whole corpus. The occurrence that ranks first stays; all others
+are reported with their places in the original text, however short they are. Who wants to
+keep short repeats asks for a least length of passages.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockroll.llm.common import text_slices, with_row_id
+from blockroll.sources.sinks import stored
 
-MIN_UNIT_WORDS = 5
-# Repeated units with at most so many characters between them are one passage, which is
-# reported from this number of words on.
+# Repeated units with at most so many characters between them are one passage.
 MAX_GAP = 80
-MIN_PASSAGE_WORDS = 30
-UNIT = re.compile(r"[^\n.!?]+(?:[.!?]+(?!\s)[^\n.!?]*)*[.!?]*")
+# A full stop after an initial or a title doesn't end a sentence.
+SHORTENED = "|".join(rf"(?<=\b{x})" for x in ("[A-Za-z]", "Mr", "Ms", "Dr", "St", "Mrs", "Prof"))
+UNIT = re.compile(rf"[^\n.!?]+(?:(?:[.!?]+(?!\s)|(?:{SHORTENED})\.(?=[^\S\n]))[^\n.!?]*)*[.!?]*")
+LIST_NUMBER = re.compile(r"\s*\d+\.(?=[^\S\n])")
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,7 +34,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, text in enumerate(texts):
             for m in UNIT.finditer(text):
                 words = m[0].lower().split()
-                if len(words) >= MIN_UNIT_WORDS:
+                if words and not ((n := LIST_NUMBER.match(text, m.start())) and n.end() == m.end()):
                     of.append(i)
                     starts.append(m.start())
                     ends.append(m.end())
@@ -48,26 +49,33 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                      rank: str | None = None, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
+                      rank: str | None = None, min_words: int = 0) -> DataFrame:
     """One row for each unit to remove: doc_id, start, end (code points, end exclusive),
     the digest of its normalised words, and kept_id, the document that keeps it.
 
     Occurrences rank by column ``rank`` (a number; the id by default), then by row and
-    place; nulls rank last. Null texts have no passages.
+    place; nulls rank last. Null texts have no passages. With ``min_words``, only units in
+    repeated passages of at least so many words are reported.
     """
     ranked = with_row_id(docs.select(F.col(id_column).cast("long").alias("id"),
                                      F.coalesce(F.col(rank or id_column).cast("long"), F.lit(2**63 - 1)).alias("rank"),
                                      F.col(text).alias("text")), "row")
     units = ranked.mapInArrow(_units, "row long, rank long, id long, start int, end int, n_words int, digest binary")
     place = F.struct("rank", "row", "start", "id")
-    kept = (units.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-            .select("digest", "kept"))
+    # Stored, so that the join has a shuffle of its own, in which Spark can split a very common line.
+    kept = stored(units.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+                  .select("digest", "kept"))
     later = (units.join(kept, "digest")
              .where((F.col("row") != F.col("kept.row")) | (F.col("start") != F.col("kept.start"))))
+    if min_words:
+        later = _in_long_passages(later, min_words)
+    return later.select(F.col("id").alias(id_column), "start", "end", F.lower(F.hex("digest")).alias("digest"),
+                        F.col("kept.id").alias("kept_id"))
+
+
+def _in_long_passages(later: DataFrame, min_words: int) -> DataFrame:
     order = Window.partitionBy("row").orderBy("start")
     gap = F.col("start") - F.coalesce(F.lag("end").over(order), F.lit(-MAX_GAP - 1))
     runs = later.withColumn("opens", (gap > MAX_GAP).cast("int")).withColumn("passage", F.sum("opens").over(order))
     words = F.sum("n_words").over(Window.partitionBy("row", "passage"))
-    return (runs.withColumn("words", words).where(F.col("words") >= min_words)
-            .select(F.col("id").alias(id_column), "start", "end", F.lower(F.hex("digest")).alias("digest"),
-                    F.col("kept.id").alias("kept_id")))
+    return runs.withColumn("words", words).where(F.col("words") >= min_words)
