@@ -1,20 +1,23 @@
 """Main text of web pages, with boilerplate found by comparing the pages of a host.
 
 What stands on a page outside its article (menus, notices, adverts, footers) is mostly
-repeated on the host's other pages. Each page's words outside the article form a stream; the
-streams of a host are compared as in a suffix array that orders suffixes by their first
-RUN_WORDS words, which is as far as the order matters: longer repeated passages are chains of
-such runs. Runs that stand on two or more pages are boilerplate; what they leave is kept
-unless the markup itself says that it is no content. Words inside an article are never taken
-for boilerplate, also where pages quote each other.
-
-Suffixes are grouped with partial aggregation, so the many pages of a large host don't meet
+repeated on the host's other pages. Each page's words outside the article form a stream, and two
+kinds of runs in the streams of a host are compared: whole blocks, as many as it takes to have
+BLOCK_WORDS words, and stretches of STRETCH_WORDS words, which may begin and end inside a block;
+longer repeats are chains of such runs. Runs that stand on two or more distinct pages are
+boilerplate; what they leave is kept unless the markup itself says that it is no content. So a
+phrase inside a block stays, however many pages use it, and so does the text of a page that is
+there twice. Words inside an article are never taken for boilerplate, also where pages quote
+each other.
+
+Runs are grouped with partial aggregation, so the many pages of a large host don't meet
 in one task.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -24,8 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockroll.llm.common import text_slices, with_row_id
+from blockroll.sources.sinks import stored
 
-RUN_WORDS = 5
+BLOCK_WORDS = 5
+STRETCH_WORDS = 30
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 LABELS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements that hold no text for readers: their content isn't even markup, or never shown.
@@ -107,29 +112,53 @@ def blocks(page: str) -> list[tuple[list[str], bool, bool]]:
     return out
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word outside the articles: its page, its place in the page's stream, and a
-    digest of the host and the first words of the suffix that it begins."""
+def _runs(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """First word and number of words of each run to compare, in a stream of blocks of these sizes."""
+    total = sum(sizes)
+    first = end = last = 0
+    for size in sizes:
+        while last < len(sizes) and end - first < BLOCK_WORDS:
+            end, last = end + sizes[last], last + 1
+        if end - first >= BLOCK_WORDS or not first:  # a stream of fewer words is one run
+            yield first, end - first
+        first += size
+    for at in range(total - STRETCH_WORDS + 1):
+        yield at, STRETCH_WORDS
+
+
+def _stream_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run outside the articles: its row, its place in the page's stream, a digest of
+    the host and the run, and one of all that the page says."""
     for part, pages in text_slices(batches, "html"):
-        rows, ats, digests = [], [], []
-        for row, host, page in zip(part.column("row").to_pylist(), part.column("host").to_pylist(), pages):
-            stream = [w for words, inside, _ in blocks(page) if not inside for w in words]
-            for i in range(max(1, len(stream) - RUN_WORDS + 1) if stream else 0):
-                rows.append(row)
-                ats.append(i)
-                run = "\n".join([host, *stream[i:i + RUN_WORDS]])
-                digests.append(xxhash.xxh3_64_intdigest(run.encode()) - 2**63)
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(ats, pa.int32()),
-                                          pa.array(digests, pa.int64())], names=["row", "at", "suffix"])
+        of, ats, sizes, digests, contents = [], [], [], [], []
+        for i, (host, page) in enumerate(zip(part.column("host").to_pylist(), pages)):
+            found = blocks(page)
+            content = xxhash.xxh3_64_intdigest("\n".join(w for words, _, _ in found for w in words).encode()) - 2**63
+            outside = [words for words, inside, _ in found if not inside]
+            stream = [w.encode() for words in outside for w in words]
+            ends = [0, *itertools.accumulate(len(w) + 1 for w in stream)]
+            text = memoryview(b"\n".join(stream) + b"\n")
+            seed = xxhash.xxh3_64_intdigest(host.encode())
+            for at, size in _runs([len(words) for words in outside]):
+                of.append(i)
+                ats.append(at)
+                sizes.append(size)
+                digests.append(xxhash.xxh3_64_intdigest(text[ends[at]:ends[at + size]], seed) - 2**63)
+                contents.append(content)
+        of = pa.array(of, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [part.column("row").take(of), part.column("address").take(of), pa.array(ats, pa.int32()), pa.array(sizes, pa.int32()),
+             pa.array(digests, pa.int64()), pa.array(contents, pa.int64())],
+            names=["row", "address", "at", "size", "run", "content"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each page without its boilerplate; ``repeated`` has the places where
-    repeated runs begin."""
+    """The text of each page without its boilerplate; ``repeated`` has the places and
+    sizes of repeated runs."""
     for part, pages in text_slices(batches, "html"):
         out = []
         for page, repeated in zip(pages, part.column("repeated").to_pylist()):
-            covered = {i + k for i in repeated or () for k in range(RUN_WORDS)}
+            covered = {i for run in repeated or () for i in range(run["at"], run["at"] + run["size"])}
             kept, at = [], 0
             for words, inside, aside in blocks(page):
                 if not inside:
@@ -145,15 +174,20 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text and n_chars.
 
     Blocks are joined by an empty line. A null page is empty, and so is its text; pages without
-    a url count as one host. A page that is there twice keeps its article both times.
+    a url count as one host. Rows with the same url (without one: the same page_id), or that say
+    the same, are one page, and nothing counts as repeated between them.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     numbered = with_row_id(pages.select(F.col("page_id").cast("long"), "url", "html"), "row")
-    suffixes = (numbered.select("row", host.alias("host"), "html")
-                .mapInArrow(_suffixes, "row long, at int, suffix long"))
-    shared = (suffixes.groupBy("suffix").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b")
-              .select("suffix"))
-    repeated = suffixes.join(shared, "suffix").groupBy("row").agg(F.collect_list("at").alias("repeated"))
+    address = F.xxhash64("url", F.when(F.col("url").isNull(), F.coalesce("page_id", "row")))
+    runs = (numbered.select("row", host.alias("host"), address.alias("address"), "html")
+            .mapInArrow(_stream_runs, "row long, address long, at int, size int, run long, content long"))
+    # Stored, so that the join has a shuffle of its own, in which Spark can split a very common run.
+    shared = stored(runs.groupBy("run").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("address", "content")
+                                              for f in (F.min, F.max)])
+                    .where("min_address < max_address and min_content < max_content").select("run"))
+    repeated = (runs.join(shared, "run").groupBy("row")
+                .agg(F.collect_list(F.struct("at", "size")).alias("repeated")))
     return (numbered.join(repeated, "row", "left").select("page_id", "url", "html", "repeated")
             .mapInArrow(_texts, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
