@@ -3,8 +3,9 @@
 Words are reduced to a template: numbers, the units after them and names inside a
 sentence become typed placeholders, so a question that was reused with other numbers or
 names still has the benchmark's template. Windows of template words are joined by hash. A
-passage counts as a copy of an item if it has most of the item's windows at matching
-places, and if each value that a placeholder has in the item always became the same value.
+passage about as long as an item counts as a copy if it has most of the item's windows, and
+if each value that a placeholder has in the item always became the same value. A window that
+the passage repeats counts once.
 
 Documents are scanned once. A bitmap of fixed size, filled from the benchmark's windows,
 passes over nearly all windows that can't match; only the others are joined.
@@ -171,14 +172,20 @@ def contaminated(texts: DataFrame, items: DataFrame, min_share: float = MIN_SHAR
                                             lambda a, b: F.struct(a["value"].alias("asked"), b["value"].alias("got")))))
     # An item's length bounds these sets.
     copies = (met.groupBy("row", "item", "shift")
-              .agg(F.count("*").alias("n"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-              .withColumn("consistent", F.size("values") == F.size(F.array_distinct(F.col("values.asked")))))
-    return (copies.where("consistent").groupBy("row", "item")
-            .agg(F.sum("n").alias("whole"), F.max("n").alias("n"))
+              .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
+              .where(F.size("values") == F.size(F.array_distinct(F.col("values.asked")))))
+    # A word put in or left out shifts the rest, so the parts of one copy add up where they stand
+    # together. Stretches of 1.5 times the item's windows begin at every quarter of them, so one
+    # of them holds any copy that is up to a quarter longer than the item.
+    step = F.greatest(F.lit(1), F.floor(F.col("n_windows") / 4))
+    last = F.floor((F.col("shift") + F.col("item_at")) / step)
+    reach = F.ceil(F.col("n_windows") * 1.5 / step).cast("long")
+    return (copies.select("row", "item", "shift", F.explode("places").alias("item_at"))
             .join(sizes.select(F.col("row").alias("item"), "n_windows"), "item")
-            # A word put in or left out shifts the rest, so the parts of one copy add up.
-            .withColumn("share", F.least(F.lit(1.0), F.col("whole") / F.col("n_windows")))
-            .where(F.col("share") >= min_share).select("row", "item", "share"))
+            .select("row", "item", "n_windows", "item_at", F.explode(F.sequence(last - reach + 1, last)).alias("stretch"))
+            .groupBy("row", "item", "n_windows", "stretch").agg(F.size(F.collect_set("item_at")).alias("n"))
+            .groupBy("row", "item").agg(F.max(F.col("n") / F.col("n_windows")).alias("share"))
+            .where(F.col("share") >= min_share))
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
