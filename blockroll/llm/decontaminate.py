@@ -2,10 +2,11 @@
 
 Words are reduced to a template: numbers, the units after them and names inside a
 sentence become typed placeholders, so a question that was reused with other numbers or
-names still has the benchmark's template. Windows of template words are joined by hash. A
-passage about as long as an item counts as a copy if it has most of the item's windows, and
-if each value that a placeholder has in the item always became the same value. A window that
-the passage repeats counts once.
+names still has the benchmark's template. Windows of template words are joined by hash, and
+those with names also as they read in lower case, as names can't be told in a text that is all in
+small or capital letters. A passage about as long as an item counts as a copy if it has most of the item's windows, and
+if each value that a placeholder has in the item always became the same value; windows that
+are the same word for word count in any case. A window that the passage repeats counts once.
 
 Documents are scanned once. A bitmap of fixed size, filled from the benchmark's windows,
 passes over nearly all windows that can't match; only the others are joined.
@@ -61,8 +62,9 @@ def _classes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, digit, stop
 
 
-def _words(raw: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte of each word, hash of the word in lower case, and its template code."""
+def _words(raw: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte of each word, hash of the word in lower case, and its template code, with
+    names as placeholders and as words."""
     word, digit, stop = _classes()
     edge = np.flatnonzero(np.diff(word[low], prepend=False, append=False))
     start, end = edge[::2], edge[1::2]
@@ -83,8 +85,7 @@ def _words(raw: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     stops = np.concatenate(([0], np.cumsum(stop[raw], dtype=np.int32)))
     opens = stops[start] > stops[np.concatenate(([0], end[:-1]))]
     opens[:1] = True
-    code[capital & ~opens & ~number] = NAME
-    return start, hashes, code
+    return start, hashes, np.where(capital & ~opens & ~number, np.uint64(NAME), code), code
 
 
 def _unit_hashes() -> np.ndarray:
@@ -102,7 +103,8 @@ def _bit_of(windows: np.ndarray) -> np.ndarray:
 
 def template_windows(bitmap: Callable[[], np.ndarray] | None) -> Callable:
     """A function for mapInArrow over (row, text): the windows of each text that the
-    bitmap doesn't rule out, or all of them. ``at`` counts words from the text's start."""
+    bitmap doesn't rule out, or all of them. ``at`` counts words from the text's start.
+    A window with names is there twice, with placeholders and with words for them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap() if bitmap else None
         mixers = _powers(0xD6E8FEB86659FD93, WINDOW_WORDS + 1)[1:]
@@ -115,24 +117,34 @@ def template_windows(bitmap: Callable[[], np.ndarray] | None) -> Callable:
                     low[-1] = data[-1].lower()
             first = np.cumsum([0] + [len(x) + 1 for x in data])
             raw = np.frombuffer(b"\n".join(data) + b"\n", np.uint8)
-            start, hashes, code = _words(raw, np.frombuffer(b"\n".join(low) + b"\n", np.uint8))
+            start, hashes, *codes = _words(raw, np.frombuffer(b"\n".join(low) + b"\n", np.uint8))
             text_of = np.searchsorted(first, start, side="right") - 1
-            n = max(0, len(code) - WINDOW_WORDS + 1)
-            window = np.zeros(n, np.uint64)
-            for k in range(WINDOW_WORDS):
-                window += code[k:k + n] * mixers[k]
-            window = _mix(window)
-            where = text_of[:n] == text_of[WINDOW_WORDS - 1:][:n]
-            if bits is not None:
-                bit = _bit_of(window)
-                where &= (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-            where = np.flatnonzero(where)
             first_word = np.searchsorted(text_of, np.arange(len(texts)))
-            slots = [[{"place": k, "value": int(hashes[i + k].view(np.int64))}
-                      for k in range(WINDOW_WORDS) if code[i + k] <= NAME] for i in where.tolist()]
+            n = max(0, len(start) - WINDOW_WORDS + 1)
+            whole = text_of[:n] == text_of[WINDOW_WORDS - 1:][:n]
+            places, windows, slots = [], [], []
+            for code in codes:
+                window = np.zeros(n, np.uint64)
+                for k in range(WINDOW_WORDS):
+                    window += code[k:k + n] * mixers[k]
+                window = _mix(window)
+                where = whole.copy()
+                if code is codes[0]:
+                    with_names = window
+                else:
+                    where &= window != with_names
+                if bits is not None:
+                    bit = _bit_of(window)
+                    where &= (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                where = np.flatnonzero(where)
+                places.append(where)
+                windows.append(window[where])
+                slots += [[{"place": k, "value": int(hashes[i + k].view(np.int64))}
+                           for k in range(WINDOW_WORDS) if code[i + k] <= NAME] for i in where.tolist()]
+            where = np.concatenate(places)
             yield pa.RecordBatch.from_arrays(
                 [part.column("row").take(pa.array(text_of[where])),
-                 pa.array((where - first_word[text_of[where]]).astype(np.int32)), pa.array(window[where].view(np.int64)),
+                 pa.array((where - first_word[text_of[where]]).astype(np.int32)), pa.array(np.concatenate(windows).view(np.int64)),
                  pa.array(slots, pa.list_(pa.struct([("place", pa.int32()), ("value", pa.int64())])))],
                 names=["row", "at", "window", "slots"])
     return run
@@ -160,7 +172,7 @@ def contaminated(texts: DataFrame, items: DataFrame, min_share: float = MIN_SHAR
     """
     spark = texts.sparkSession
     known = stored(items.select("row", "text").mapInArrow(template_windows(None), WINDOW_SCHEMA))
-    sizes = known.groupBy("row").agg(F.count("*").alias("n_windows"))
+    sizes = known.groupBy("row").agg(F.count_distinct("at").alias("n_windows"))
     shared = spark.sparkContext.broadcast(_bitmap(known))
     hits = texts.select("row", "text").mapInArrow(
         template_windows(lambda: np.frombuffer(shared.value, np.uint8)), WINDOW_SCHEMA)
@@ -171,9 +183,12 @@ def contaminated(texts: DataFrame, items: DataFrame, min_share: float = MIN_SHAR
            .withColumn("values", F.zip_with("item_slots", "slots",
                                             lambda a, b: F.struct(a["value"].alias("asked"), b["value"].alias("got")))))
     # An item's length bounds these sets.
+    same = F.forall("values", lambda v: v["asked"] == v["got"])
     copies = (met.groupBy("row", "item", "shift")
-              .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-              .where(F.size("values") == F.size(F.array_distinct(F.col("values.asked")))))
+              .agg(F.collect_set("item_at").alias("places"), F.collect_set(F.when(same, F.col("item_at"))).alias("same"),
+                   F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
+              .withColumn("consistent", F.size("values") == F.size(F.array_distinct(F.col("values.asked"))))
+              .withColumn("places", F.when(F.col("consistent"), F.col("places")).otherwise(F.col("same"))))
     # A word put in or left out shifts the rest, so the parts of one copy add up where they stand
     # together. Stretches of 1.5 times the item's windows begin at every quarter of them, so one
     # of them holds any copy that is up to a quarter longer than the item.
