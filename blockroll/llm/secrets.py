@@ -107,8 +107,8 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", out: s
                  min_ratio: float = MIN_RATIO) -> DataFrame:
     """``docs`` with column ``out``: start, end and kind of all spans, by start and kind.
 
-    Spans of the patterns are always there. The models add spans of kind MODEL_KIND where no
-    pattern has found exactly that string. Null texts have none.
+    Spans of the patterns are always there. The models add spans of kind MODEL_KIND, except
+    where they lie within a span of a pattern. Null texts have none.
     """
     source = F.coalesce(F.col(text), F.lit(""))
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != out]).alias("rest")
@@ -117,7 +117,7 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", out: s
     found = found.select("rest", F.concat(*base).alias("base"), spans(F.col("text"), MODEL_KIND, CANDIDATE).alias("more"))
     more = F.filter("more", lambda s: ratio(s["found"], model) >= min_ratio)
     found = found.select("rest", "base", more.alias("more"))
-    more = F.filter("more", lambda s: ~F.array_contains(F.col("base.found"), s["found"]))
+    more = F.filter("more", lambda s: ~F.exists("base", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])))
     rank = F.create_map(*[x for i, k in enumerate([*(p[0] for p in PATTERNS), MODEL_KIND]) for x in (F.lit(k), F.lit(i))])
     ordered = F.array_sort(F.transform(F.concat("base", more), lambda s: F.struct(
         s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
