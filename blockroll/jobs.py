@@ -15,7 +15,7 @@ from blockroll.operators import assignment, names
 from blockroll.plans import neighbors, quality, reports
 from blockroll.plans.run import HousingRun
 from blockroll.sources.delivery import read_delivery
-from blockroll.sources.sinks import path_exists, write_csv, write_table
+from blockroll.sources.sinks import path_exists, write_csv
 from blockroll.specs import LOOKUP_PLACE_PAIRS, MEASURES, VINTAGES, Vintage
 from blockroll.streaming.ingest import StateVintageTotals, run_block_ingest, run_state_vintage_totals
 from blockroll.streaming.late import LateLines, run_late_line_alerts
@@ -116,8 +116,8 @@ def zcta_to_county(spark: SparkSession, source_dir: str) -> DataFrame:
     zcta_to_county and exports the assignment as a headed CSV."""
     run = _run(spark, source_dir)
     if "zcta_to_county_export" not in run._stored:
-        edges = run.inputs.zcta_county_overlap.dropna(subset=["geoid_zcta5_20", "geoid_county_20"])
-        write_table(edges, "zcta_to_county", f"{run.out_dir}/zcta_to_county")
+        run.store("zcta_to_county",
+                  lambda: run.inputs.zcta_county_overlap.dropna(subset=["geoid_zcta5_20", "geoid_county_20"]))
         result = run.zcta_to_county()
         write_csv(result, f"{run.out_dir}/zcta_to_county_csv")
         run._stored["zcta_to_county_export"] = result
@@ -336,9 +336,9 @@ def duplicate_id_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def malformed_count_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined count lines (also stored as table hu_block_quarantine)."""
+    """Counts that aren't whole numbers, as delivered (also stored as table hu_malformed_counts)."""
     run = _run(spark, source_dir)
-    return run.store("hu_block_quarantine", lambda: quality.malformed_count_rows(run))
+    return run.store("hu_malformed_counts", lambda: quality.malformed_count_rows(run))
 
 
 def ct_remap_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from blockroll.operators import assignment, blocks, counts, crosswalks, names, rollups
 from blockroll.operators.indexes import PCTL_COLUMNS, Parent, area_indexes, index_columns
 from blockroll.operators.joins import broadcast_if_small
-from blockroll.sources.sinks import checkpoint_root, write_table
+from blockroll.sources.sinks import checkpoint_root, own_database, write_table
 from blockroll.sources.tables import InputTables
 from blockroll.specs import MEASURES
 
@@ -46,14 +46,12 @@ class HousingRun:
     """Shared, stored tables of one run; every query of the library reads from here."""
 
     def __init__(self, spark: SparkSession, inputs: InputTables, out_dir: str, database: str | None = None):
-        """``database`` is the catalog database of the run's tables, made if absent. Runs over
-        several sources in one catalog need one each; the current database is the default."""
+        """``database`` is the catalog database of the run's tables, made if absent. By default
+        each output folder has one of its own, so runs never replace each other's tables."""
         self.spark = spark
         self.inputs = inputs
         self.out_dir = out_dir.rstrip("/")
-        self.database = database
-        if database is not None:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.out_dir}/{database}'")
+        self.database = own_database(spark, self.out_dir, database)
         self._stored: dict[str, DataFrame] = {}
         self._parents: dict[str, DataFrame] = {}
 
@@ -87,8 +85,8 @@ class HousingRun:
         """Builds, writes and registers a table once per run; later calls read it."""
         if name not in self._stored:
             table = TABLE_NAMES.get(name, name)
-            qualified = f"`{self.database}`.{table}" if self.database else table
-            self._stored[name] = write_table(build(), qualified, f"{self.out_dir}/{table}", partition_by)
+            self._stored[name] = write_table(build(), f"`{self.database}`.{table}", f"{self.out_dir}/{table}",
+                                             partition_by)
         return self._stored[name]
 
     # -- inputs and bridges -------------------------------------------------------

@@ -7,6 +7,7 @@ overwrites the previous output and readers find it by name.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,6 +61,14 @@ def files_state(spark: SparkSession, location: str) -> tuple[int, int, int] | No
     return files.getFileStatus(hpath).getModificationTime(), size.getLength(), size.getFileCount()
 
 
+def own_database(spark: SparkSession, location: str, name: str | None = None) -> str:
+    """The catalog database of the tables under ``location``, made if absent. Its default name
+    follows from the location, so tables stored elsewhere never take its tables' names."""
+    name = name or f"housing_{hashlib.sha1(location.rstrip('/').encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location.rstrip('/')}/{name}'")
+    return name
+
+
 def register_table(spark: SparkSession, name: str, location: str, schema: StructType,
                    partition_by: tuple[str, ...] = ()) -> None:
     """Points catalog table ``name`` at the Parquet files under ``location``.

@@ -1,5 +1,6 @@
 import os
 
+from blockroll import jobs
 from blockroll.plans import quality
 from blockroll.plans.run import HousingRun
 from inputs import count_line, inputs
@@ -103,9 +104,11 @@ def test_build_reports_repeated_ids_and_quarantines_bad_counts(spark, out_dir):
     lines = [count_line("20", "072025", "200010001001000", "7"), count_line("20", "072025", "200010001001000", "8"),
              count_line("20", "072024", "200010001001000", "7"),
              count_line("20", "072025", "200010001002000", "n/a"), count_line("20", "072025", "200010001003000", None)]
-    _run(spark, out_dir, block_counts=lines).block_table()
-    assert [(r.block_geoid, r.n_rows) for r in spark.table("hu_block_repeated_ids").collect()] == [("200010001001000", 2)]
-    assert [(r.block_geoid, r.total_housing_units) for r in spark.table("hu_block_quarantine").collect()] == \
+    run = _run(spark, out_dir, block_counts=lines)
+    run.block_table()
+    stored = lambda name: spark.table(f"{run.database}.{name}").collect()
+    assert [(r.block_geoid, r.n_rows) for r in stored("hu_block_repeated_ids")] == [("200010001001000", 2)]
+    assert [(r.block_geoid, r.total_housing_units) for r in stored("hu_block_quarantine")] == \
         [("200010001002000", "n/a")]
 
 
@@ -121,7 +124,7 @@ def test_changed_inputs_start_a_new_run(spark, out_dir):
     run = HousingRun.for_source(spark, source, f"{out_dir}/out")
     assert total() == [7] and HousingRun.for_source(spark, source, f"{out_dir}/out") is run
     write("12345")
-    assert total() == [12345] and spark.table("hu_block").first().HU_25 == 12345
+    assert total() == [12345] and spark.table(f"{run.database}.hu_block").first().HU_25 == 12345
 
 
 def test_runs_with_their_own_database(spark, out_dir):
@@ -131,6 +134,31 @@ def test_runs_with_their_own_database(spark, out_dir):
     assert [spark.table(f"{d}.hu_block").first().HU_25 for d in ("first_source", "second_source")] == [1, 2]
 
 
+def test_jobs_leave_each_others_tables_alone(spark, out_dir):
+    # Made-up count lines, one with a count that is no number and one with a decimal.
+    lines = [count_line("20", "072025", "200010001001000", "n/a"), count_line("20", "072025", "200010001002000", "2.5")]
+    frames = inputs(spark, block_counts=lines).overrides
+    calls = {
+        "block_table": jobs.block_table, "malformed_count_rows": jobs.malformed_count_rows,
+        "stream": lambda s, source: jobs.block_ingest_stream(s, source, f"{source}/block_counts.parquet", f"{source}/store"),
+        "merge": jobs.incremental_vintage_merge,
+    }
+    seen = []
+    for i, order in enumerate([("block_table", "malformed_count_rows", "stream", "merge"),
+                               ("merge", "stream", "malformed_count_rows", "block_table")]):
+        source = f"{out_dir}/{i}"
+        for name, df in frames.items():
+            df.write.parquet(f"{source}/{name}.parquet")
+        for name in order:
+            calls[name](spark, source)
+        database = HousingRun.for_source(spark, source).database
+        seen.append({name: sorted(map(str, calls[name](spark, source).collect())) for name in calls}
+                    | {t: sorted(map(str, spark.table(f"{database}.{t}").collect()))
+                       for t in ("hu_block", "hu_block_quarantine", "hu_malformed_counts")})
+    assert seen[0] == seen[1]
+    assert len(seen[0]["malformed_count_rows"]) == 2 and len(seen[0]["hu_block_quarantine"]) == 1
+
+
 def test_lookup_coverage_scans_the_block_table_once(spark, out_dir):
     lines = [count_line("20", "072025", "200010001001000", "3"), count_line("20", "072025", "200010001002000", "5")]
     df = quality.lookup_coverage(_run(spark, out_dir, block_counts=lines, zcta_blocks=[("200010001001000", "67001")]))

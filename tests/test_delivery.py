@@ -29,7 +29,7 @@ def test_delivered_files_become_published_tables(spark, out_dir):
     for name, text in FILES.items():
         with open(os.path.join(folder, name), "w", encoding="latin-1") as f:
             f.write(text)
-    tables = tables_from_delivery(spark, folder, os.path.join(out_dir, "tables"))
+    tables = tables_from_delivery(spark, folder, os.path.join(out_dir, "tables"), database="delivered")
     assert len(tables) == 18
     b = tables["block"].collect()
     assert [(r.block_geoid, r.HU_20, r.HU_24, r.HU_25, r.gq_20) for r in b] == [("200010001001000", 100, 110, 121, 1)]
@@ -37,6 +37,6 @@ def test_delivered_files_become_published_tables(spark, out_dir):
     assert tables["county"].first().county_name == "Allen County, KS"
     assert tables["county_indexes"].first().cbsa23 == "10000"
     assert tables["zcta_indexes"].count() == 1
-    assert spark.table("county_to_cbsa").first().cbsa_name == "Iolá"
-    lacking = {(r.file_name, r.column_name) for r in spark.table("missing_columns").collect()}
+    assert spark.table("delivered.county_to_cbsa").first().cbsa_name == "Iolá"
+    lacking = {(r.file_name, r.column_name) for r in spark.table("delivered.missing_columns").collect()}
     assert ("block-place-mo.csv", "countyname") in lacking and ("block-cosub-ks.csv", "county") not in lacking

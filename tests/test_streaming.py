@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blockroll import jobs
 from blockroll.operators.counts import stamp_of, vintage_of
+from blockroll.sources.sinks import own_database
 
 
 def _same(a, b) -> bool:
@@ -32,7 +33,7 @@ def test_block_stream_equals_block_table_in_any_order(spark, data_dir):
     want = jobs.block_table(spark, src).select(*got.columns)
     assert _same(got, want)
     assert _same(again, want)
-    assert spark.table("hu_block").count() == want.count()
+    assert spark.table(f"{own_database(spark, store)}.hu_block").count() == want.count()
 
 
 def test_state_totals_survive_restarts(spark, data_dir):
