@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockroll.llm import (decontaminate, encode, line_dedup, pages, passages, quality, secrets, simhash,
-                           token_counts)
+from blockroll.llm import (collocations, decontaminate, encode, licenses, line_dedup, manifest, pages, passages,
+                           quality, secrets, simhash, token_counts)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,34 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.main_texts(_table(spark, source_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices of every document, and how far they restrict its use."""
+    rows = licenses.find_licenses(_table(spark, source_dir, "documents"))
+    base = F.filter("found", lambda f: f["source"] == "notice")
+    listed = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda f: f["label"]))), ",")
+    first = F.transform(base, lambda f: f["first_word"])
+    return rows.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+                       F.array_min(first).cast("long").alias("first_word"), F.array_max(first).cast("long").alias("last_word"),
+                       listed(base).alias("base_labels"), listed(F.col("found")).alias("labels"),
+                       F.col("restriction").alias("score"))
+
+
+def received_documents(docs: DataFrame, received: str) -> DataFrame:
+    """The manifest of ``docs``, and whether each text as received (column ``received``) still
+    agrees with it: leaf, subroot, root, a digest of the proof, and the root that follows from
+    the received text."""
+    values = lambda text: [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [F.col(text)]
+    leaves = docs.select("doc_id", "lang", manifest.leaf(*values("text")).alias("leaf"),
+                         manifest.leaf(*values(received)).alias("received_leaf"))
+    proven = manifest.prove(leaves, "doc_id", "lang")
+    return proven.select("doc_id", "leaf", "subroot", "root",
+                         manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"),
+                         manifest.fold(F.col("received_leaf"), F.col("path")).alias("folded_root")
+                         ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest two- and three-word phrases of each language."""
+    return collocations.collocations(_table(spark, source_dir, "documents"))
