@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockroll.operators import assignment, names
-from blockroll.plans import neighbors, quality, reports
+from blockroll.plans import neighbors, quality, reports, zones
 from blockroll.plans.run import HousingRun
 from blockroll.sources.delivery import read_delivery
 from blockroll.sources.sinks import path_exists, write_csv
@@ -293,6 +293,22 @@ def growth_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbors.growth_regions(_run(spark, source_dir))
 
 
+def ct_remap_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A planning region and 2022 id for each Connecticut block that the remap lacks."""
+    return zones.ct_remap_inference(_run(spark, source_dir))
+
+
+def new_development_clusters(spark: SparkSession, source_dir: str, radius_km: float = 2.0,
+                             min_units: int = 100) -> DataFrame:
+    """Where new housing goes up: dense clusters of newly built blocks, across all boundaries."""
+    return zones.new_development_clusters(_run(spark, source_dir), radius_km, min_units)
+
+
+def place_market_areas(spark: SparkSession, source_dir: str, radius_km: float = 10.0) -> DataFrame:
+    """Housing and its growth within ``radius_km`` of each place's centre."""
+    return zones.place_market_areas(_run(spark, source_dir), radius_km)
+
+
 # -- checks -----------------------------------------------------------------------
 
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
