@@ -8,11 +8,13 @@ rollups are built and stored once, under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockroll.operators import assignment, names
-from blockroll.plans import neighbors, quality, reports, zones
+from blockroll.operators import assignment, history, names
+from blockroll.plans import changes, neighbors, quality, reports, zones
 from blockroll.plans.run import HousingRun
 from blockroll.sources.delivery import read_delivery
 from blockroll.sources.sinks import path_exists, write_csv
@@ -309,6 +311,29 @@ def place_market_areas(spark: SparkSession, source_dir: str, radius_km: float =
     return zones.place_market_areas(_run(spark, source_dir), radius_km)
 
 
+def district_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named school districts with the growth of their housing units, largest gain first."""
+    return reports.district_growth_report(_run(spark, source_dir))
+
+
+# -- releases over time ---------------------------------------------------------------
+
+def block_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every block's counts with the time span in which they held (table hu_block_history)."""
+    return _run(spark, source_dir).history()
+
+
+def block_table_as_of(spark: SparkSession, source_dir: str, time: datetime.datetime) -> DataFrame:
+    """The counts of the block table as they stood at ``time``."""
+    return history.as_of(block_history(spark, source_dir), time)
+
+
+def release_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Areas that were added, dropped or restated since the release that prior_block_counts gave."""
+    run = _run(spark, source_dir)
+    return changes.release_diff(changes.earlier_run(run), run)
+
+
 # -- checks -----------------------------------------------------------------------
 
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def _typed(raw: DataFrame, vintages: tuple[Vintage, ...]) -> DataFrame:
                                           "vintage": counts.vintage_of(F.col("file_name"), vintages)}))
 
 
-def _vintage_sums(vintages: tuple[Vintage, ...]) -> dict[str, Column]:
+def vintage_sums(vintages: tuple[Vintage, ...]) -> dict[str, Column]:
     """HU_v and gq_v: each vintage's sums over typed lines, null where it has no count."""
     return {name: F.sum(F.when(F.col("vintage") == v.suffix, F.col(source)))
             for v in vintages for name, source in ((v.hu, "hu"), (v.gq, "gq"))}
@@ -56,7 +56,7 @@ def collapse_block_parts(block_counts: DataFrame, vintages: tuple[Vintage, ...]
     # Per raw id (a block part, or the block itself), then per block. Both run inside
     # the block-id partitioning, and the number of raw ids is a plain row count, so no row
     # is expanded for a distinct count.
-    per_id = _vintage_sums(vintages)
+    per_id = vintage_sums(vintages)
     parts = lines.groupBy("state_code", BLOCK_ID, "block_geoid").agg(*[s.alias(c) for c, s in per_id.items()])
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in per_id]
     return parts.groupBy("state_code", BLOCK_ID).agg(*sums, F.count("*").cast("long").alias("block_part_recs"))
@@ -70,7 +70,7 @@ def unidentified_blocks(block_counts: DataFrame, vintages: tuple[Vintage, ...] =
     """
     raw = (counts.kept_lines(block_counts, vintages).where(F.col("block_geoid").isNull())
            .select(*counts.RAW_COLUMNS).distinct())
-    sums = [F.coalesce(s, F.lit(0)).cast("long").alias(c) for c, s in _vintage_sums(vintages).items()]
+    sums = [F.coalesce(s, F.lit(0)).cast("long").alias(c) for c, s in vintage_sums(vintages).items()]
     return (_typed(raw, vintages).groupBy("state_code").agg(*sums)
             .withColumn("block_part_recs", F.lit(1).cast("long")))
 

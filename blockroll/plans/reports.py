@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockroll.functions.growth import ieee_divide, is_number, nan_to_null, with_growth
+from blockroll.functions.text import build_geoid, is_label_row
 from blockroll.operators.allocation import allocated_rollup, block_shares
 from blockroll.operators.joins import broadcast_if_small
 from blockroll.plans.run import TABLE_NAMES, TOTALS, HousingRun
@@ -221,6 +222,29 @@ def district_rollup(run: HousingRun) -> DataFrame:
     return sums.withColumns(ratios)
 
 
+def district_growth_report(run: HousingRun) -> DataFrame:
+    """Named school districts by the homes they gained since 2020.
+
+    A district's name is the smallest on the lines of its blocks in that state. Group quarters
+    don't count, as few pupils live there.
+    """
+    code, gain = "sduni20", "hg_20_25"
+    raw = run.inputs.block_district_raw
+    lines = (raw.where(~is_label_row(F.col("county")) & F.col(code).isNotNull() & F.col("sduniname").isNotNull())
+             .select(build_geoid(F.col("county"), F.col("tract"), F.col("block")).alias("geoid"), code, "sduniname").distinct())
+    blocks = run.block_table().select("state_code", "block_geoid_2020")
+    names = (lines.join(blocks, F.col("geoid") == F.col("block_geoid_2020"))
+             .groupBy("state_code", code).agg(F.min("sduniname").alias("sduniname")))
+    counts = [F.round(c, 6).alias(c) for c in ("HU_20", "HU_24", "HU_25")]
+    rows = district_rollup(run).select("state_code", code, *counts).join(names, ["state_code", code])
+    ratio = ieee_divide(F.col("HU_25"), F.col("HU_20"))
+    return rows.select(
+        "state_code", code, "sduniname", "HU_20", "HU_24", "HU_25",
+        F.round(F.col("HU_25") - F.col("HU_20"), 6).alias(gain), F.round(F.col("HU_25") - F.col("HU_24"), 6).alias("hg_24_25"),
+        (F.pow(ratio, F.lit(1 / 5.33)) - 1).alias("cagr_20_25"), (ieee_divide(F.col("HU_25"), F.col("HU_24")) - 1).alias("agr_25"),
+    ).orderBy(F.desc(gain), "state_code", code)
+
+
 def release_summary(run: HousingRun) -> DataFrame:
     """Rows of every published table, and the housing totals of those that hold counts."""
     parts = []

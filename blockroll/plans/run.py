@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockroll.operators import assignment, blocks, counts, crosswalks, names, rollups
+from blockroll.operators import assignment, blocks, counts, crosswalks, history, names, rollups
 from blockroll.operators.indexes import PCTL_COLUMNS, Parent, area_indexes, index_columns
 from blockroll.operators.joins import broadcast_if_small
 from blockroll.sources.sinks import checkpoint_root, own_database, write_table
@@ -54,6 +54,7 @@ class HousingRun:
         self.database = own_database(spark, self.out_dir, database)
         self._stored: dict[str, DataFrame] = {}
         self._parents: dict[str, DataFrame] = {}
+        self._others: dict[str, HousingRun] = {}
 
     @classmethod
     def over_blocks(cls, spark: SparkSession, inputs: InputTables, out_dir: str, blocks_: DataFrame) -> "HousingRun":
@@ -80,6 +81,15 @@ class HousingRun:
             _RUNS[key] = (state, cls(spark, inputs, out_dir))
         return _RUNS[key][1]
 
+    def with_counts(self, block_counts: DataFrame, name: str) -> "HousingRun":
+        """A run over other count lines, stored under ``name`` in this run's folder. It shares
+        this run's lookups."""
+        if name not in self._others:
+            other = HousingRun(self.spark, self.inputs.with_table("block_counts", block_counts), f"{self.out_dir}/{name}")
+            other._stored = {f"block_{kind}": self.crosswalk(kind) for kind in crosswalks.KINDS} | {"county_to_cbsa": self.cbsa_bridge()}
+            self._others[name] = other
+        return self._others[name]
+
     # -- storage -------------------------------------------------------------------
     def store(self, name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Builds, writes and registers a table once per run; later calls read it."""
@@ -127,6 +137,10 @@ class HousingRun:
         """Raw ids with more than one line in a count file."""
         return self.store("hu_block_repeated_ids", lambda: counts.repeated_ids(self.inputs.block_counts))
 
+    def history(self) -> DataFrame:
+        """Every block's counts with the time in which they held."""
+        return self.store("hu_block_history", lambda: history.block_history(self.inputs.block_counts), ("state_code",))
+
     def quarantine(self) -> DataFrame:
         """Count lines with a count that isn't a number."""
         return self.store("hu_block_quarantine", lambda: counts.unparsed_lines(self.inputs.block_counts))

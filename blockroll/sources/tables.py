@@ -1,6 +1,6 @@
 """Inputs of the housing pipeline.
 
-The pipeline works on eleven input tables. They can come from a folder of Parquet
+The pipeline works on twelve input tables. They can come from a folder of Parquet
 tables (one ``<name>.parquet`` per table) or from the delivered text files, through
 the readers in :mod:`blockroll.sources.files`. Every reader returns the same
 string-typed schema, so the operators never see how an input arrived.
@@ -17,6 +17,7 @@ from blockroll.sources.sinks import files_state
 # The input tables of the pipeline and the columns the operators use.
 INPUT_COLUMNS: dict[str, tuple[str, ...]] = {
     "block_counts": ("file_name", "block_geoid", "total_housing_units", "total_group_quarters", "fetched_at"),
+    "prior_block_counts": ("file_name", "block_geoid", "total_housing_units", "total_group_quarters", "fetched_at"),
     "block_place_raw": ("file_name", "county", "tract", "block", "place", "countyname", "placename",
                         "pop20", "intptlat", "intptlon", "afact", "afact2"),
     "block_cosub_raw": ("file_name", "county", "tract", "block", "cousub20", "countyname", "mcdname",

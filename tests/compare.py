@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("block_counts", "block_place_raw", "block_cosub_raw", "block_ua_raw", "block_district_raw", "zcta_blocks",
+INPUT_TABLES = ("block_counts", "prior_block_counts", "block_place_raw", "block_cosub_raw", "block_ua_raw",
+                "block_district_raw", "zcta_blocks",
                 "zcta_county_overlap", "ct_block_remap", "area_names", "county_adjacency", "county_cbsa")
 
 

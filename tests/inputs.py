@@ -8,7 +8,7 @@ from blockroll.sources.tables import INPUT_COLUMNS, InputTables
 
 NUMERIC = {"zcta_county_overlap": {"arealand_zcta5_20": "long", "arealand_county_20": "long", "arealand_part": "long"},
            "county_adjacency": {"length": "double"}, "county_cbsa": {"cbsaname23": "binary"},
-           "block_counts": {"fetched_at": "timestamp"}}
+           "block_counts": {"fetched_at": "timestamp"}, "prior_block_counts": {"fetched_at": "timestamp"}}
 
 
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:

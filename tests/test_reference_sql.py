@@ -6,14 +6,14 @@ import pytest
 
 import compare
 from blockroll import jobs
-from blockroll.plans import reference_sql, report_sql, zone_sql
+from blockroll.plans import reference_sql, release_sql, report_sql, zone_sql
 
-ORDERED = {"cbsa_report", "place_report", "fastest_growing_counties"}
+ORDERED = {"district_growth_report", "cbsa_report", "place_report", "fastest_growing_counties"}
 
 
 def _cases():
     out = []
-    for mod in (reference_sql, report_sql, zone_sql):
+    for mod in (reference_sql, release_sql, report_sql, zone_sql):
         for const in dir(mod):
             if const.endswith("_SQL") and not const.endswith("_CTE"):
                 name = const[:-4].lower()
