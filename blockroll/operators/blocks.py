@@ -51,8 +51,12 @@ def collapse_block_parts(block_counts: DataFrame, vintages: tuple[Vintage, ...]
            .select(*counts.RAW_COLUMNS))
     # One exchange: everything downstream is keyed by (a superset of) the block id.
     # Exact repeats are removed on the raw columns alone, a hash aggregation on keys.
-    lines = _typed(raw.withColumn(BLOCK_ID, F.substring("block_geoid", 1, 15)).repartition(BLOCK_ID).distinct(),
-                   vintages)
+    return _collapsed(_typed(raw.withColumn(BLOCK_ID, F.substring("block_geoid", 1, 15)).repartition(BLOCK_ID).distinct(),
+                             vintages), vintages)
+
+
+def _collapsed(lines: DataFrame, vintages: tuple[Vintage, ...]) -> DataFrame:
+    """One row per block from distinct, typed lines that have an id."""
     # Per raw id (a block part, or the block itself), then per block. Both run inside
     # the block-id partitioning, and the number of raw ids is a plain row count, so no row
     # is expanded for a distinct count.
@@ -70,8 +74,12 @@ def unidentified_blocks(block_counts: DataFrame, vintages: tuple[Vintage, ...] =
     """
     raw = (counts.kept_lines(block_counts, vintages).where(F.col("block_geoid").isNull())
            .select(*counts.RAW_COLUMNS).distinct())
+    return _unidentified(_typed(raw, vintages), vintages)
+
+
+def _unidentified(lines: DataFrame, vintages: tuple[Vintage, ...]) -> DataFrame:
     sums = [F.coalesce(s, F.lit(0)).cast("long").alias(c) for c, s in vintage_sums(vintages).items()]
-    return (_typed(raw, vintages).groupBy("state_code").agg(*sums)
+    return (lines.groupBy("state_code").agg(*sums)
             .withColumn("block_part_recs", F.lit(1).cast("long")))
 
 
@@ -131,6 +139,15 @@ def build_blocks(block_counts: DataFrame, zcta_blocks: DataFrame, place: DataFra
     return known.unionByName(unidentified_blocks(block_counts, vintages), allowMissingColumns=True)
 
 
+def blocks_of_lines(lines: DataFrame, zcta_blocks: DataFrame, place: DataFrame, cosub: DataFrame, ua: DataFrame,
+                    ct_block_remap: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+    """Like :func:`build_blocks`, from the stored lines of :func:`counts.distinct_lines`."""
+    known = _collapsed(lines.where(F.col(BLOCK_ID).isNotNull()).repartition(BLOCK_ID), vintages)
+    known = remap_ids(attach_geographies(known, zcta_blocks, place, cosub, ua), ct_block_remap).select(*BLOCK_COLUMNS)
+    unknown = _unidentified(lines.where(F.col(BLOCK_ID).isNull()), vintages)
+    return known.unionByName(unknown, allowMissingColumns=True)
+
+
 def remap_gaps(blocks: DataFrame, state: str = REMAPPED_STATE) -> DataFrame:
     """Blocks of the remapped state that the remap does not list: they lose their rollup
     id but still count in their state's and the nation's totals."""

@@ -53,18 +53,26 @@ def parsed(lines: DataFrame) -> DataFrame:
     })
 
 
-def repeated_ids(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+def distinct_lines(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+    """The kept lines with their counts parsed, exact repeats as one row: the raw columns,
+    n_lines (how often the line came), state_code, vintage, block_geoid_2020, hu and gq."""
+    once = kept_lines(block_counts, vintages).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("n_lines"))
+    return parsed(once.withColumns({"state_code": F.substring("file_name", 1, 2),
+                                    "vintage": vintage_of(F.col("file_name"), vintages),
+                                    "block_geoid_2020": F.substring("block_geoid", 1, 15)}))
+
+
+def repeated_ids(lines: DataFrame) -> DataFrame:
     """Raw ids with more than one line in a file, where one is expected: file_name,
-    block_geoid and n_rows."""
-    return (kept_lines(block_counts, vintages).where(F.col("block_geoid").isNotNull())
-            .groupBy("file_name", "block_geoid").agg(F.count("*").cast("long").alias("n_rows"))
+    block_geoid and n_rows. ``lines`` come from :func:`distinct_lines`."""
+    return (lines.where(F.col("block_geoid").isNotNull())
+            .groupBy("file_name", "block_geoid").agg(F.sum("n_lines").cast("long").alias("n_rows"))
             .where(F.col("n_rows") > 1))
 
 
-def unparsed_lines(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+def unparsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with a count that is no number at all, as delivered; such a count is null in
-    the block table."""
-    lines = parsed(kept_lines(block_counts, vintages))
+    the block table. ``lines`` come from :func:`distinct_lines`."""
     lost = ((F.col("total_housing_units").isNotNull() & F.col("hu").isNull())
             | (F.col("total_group_quarters").isNotNull() & F.col("gq").isNull()))
     return lines.where(lost).select(*RAW_COLUMNS)

@@ -13,7 +13,6 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockroll.operators import counts
 from blockroll.operators.blocks import BLOCK_ID, vintage_sums
 from blockroll.specs import MEASURES, VINTAGES, Vintage
 
@@ -38,19 +37,15 @@ def _spans(lines: DataFrame, vintages: tuple[Vintage, ...]) -> DataFrame:
     return changed.withColumn("valid_to", F.lead("valid_from").over(in_order)).select(*KEY, "valid_from", "valid_to", *STATE)
 
 
-def block_history(block_counts: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
+def block_history(lines: DataFrame, vintages: tuple[Vintage, ...] = VINTAGES) -> DataFrame:
     """The spans of every block: state_code, block_geoid_2020, valid_from, valid_to (null while
-    it is open), the six counts and block_part_recs.
+    it is open), the six counts and block_part_recs. ``lines`` come from :func:`counts.distinct_lines`.
 
     Identified lines are shuffled once, by block. Those without an id make one null block for each
     state; they are summed by fetch before they meet, so any number of them spreads over all tasks.
     """
-    raw = counts.kept_lines(block_counts, vintages).select(*counts.RAW_COLUMNS).withColumn(BLOCK_ID, F.substring("block_geoid", 1, 15))
-    known = raw.where(F.col(BLOCK_ID).isNotNull()).repartition(BLOCK_ID).distinct()
-    unknown = raw.where(F.col(BLOCK_ID).isNull()).distinct()
-    typed = lambda lines: counts.parsed(lines.withColumns({"state_code": F.substring("file_name", 1, 2),
-                                                           "vintage": counts.vintage_of(F.col("file_name"), vintages)}))
-    return _spans(typed(known), vintages).unionByName(_spans(typed(unknown), vintages))
+    known = lines.where(F.col(BLOCK_ID).isNotNull()).repartition(BLOCK_ID)
+    return _spans(known, vintages).unionByName(_spans(lines.where(F.col(BLOCK_ID).isNull()), vintages))
 
 
 def as_of(history: DataFrame, time: datetime.datetime) -> DataFrame:

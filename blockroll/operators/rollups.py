@@ -59,8 +59,10 @@ def rollup_levels(keyed_blocks: DataFrame, levels: tuple[Level, ...] = LEVELS) -
     for lv, cols in zip(levels, sets):
         level_name = F.when(F.col("_gid") == _grouping_id(cols), F.lit(lv.name)).otherwise(level_name)
     sums = [F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in MEASURES]
-    agg = keyed_blocks.groupingSets(sets, *KEY_COLUMNS).agg(
-        *sums, F.count("*").cast("long").alias("block_recs"), F.grouping_id().alias("_gid"))
+    # Each row is expanded once for every level, so blocks with the same keys are summed before.
+    alike = keyed_blocks.groupBy(*KEY_COLUMNS).agg(*sums, F.count("*").alias("block_recs"))
+    agg = alike.groupingSets(sets, *KEY_COLUMNS).agg(
+        *sums, F.sum("block_recs").cast("long").alias("block_recs"), F.grouping_id().alias("_gid"))
     return agg.withColumn("level", level_name).drop("_gid")
 
 

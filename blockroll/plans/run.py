@@ -129,21 +129,25 @@ class HousingRun:
             i = self.inputs
             self.repeated_ids()
             self.quarantine()
-            return blocks.build_blocks(i.block_counts, i.zcta_blocks, self.crosswalk("place"),
+            return blocks.blocks_of_lines(self.count_lines(), i.zcta_blocks, self.crosswalk("place"),
                                        self.crosswalk("cosub"), self.crosswalk("ua"), i.ct_block_remap)
         return self.store("block", build, partition_by=("state_code",))
 
+    def count_lines(self) -> DataFrame:
+        """The count lines of the releases, parsed once for all tables that come from them."""
+        return self.store("hu_count_lines", lambda: counts.distinct_lines(self.inputs.block_counts))
+
     def repeated_ids(self) -> DataFrame:
         """Raw ids with more than one line in a count file."""
-        return self.store("hu_block_repeated_ids", lambda: counts.repeated_ids(self.inputs.block_counts))
+        return self.store("hu_block_repeated_ids", lambda: counts.repeated_ids(self.count_lines()))
 
     def history(self) -> DataFrame:
         """Every block's counts with the time in which they held."""
-        return self.store("hu_block_history", lambda: history.block_history(self.inputs.block_counts), ("state_code",))
+        return self.store("hu_block_history", lambda: history.block_history(self.count_lines()), ("state_code",))
 
     def quarantine(self) -> DataFrame:
         """Count lines with a count that isn't a number."""
-        return self.store("hu_block_quarantine", lambda: counts.unparsed_lines(self.inputs.block_counts))
+        return self.store("hu_block_quarantine", lambda: counts.unparsed_lines(self.count_lines()))
 
     def levels(self) -> DataFrame:
         """All rollup levels from one pass over the stored block table."""

@@ -51,11 +51,19 @@ def test_block_table_shuffles_count_lines_once_when_lookups_are_large(spark, dat
     assert sum("SortMergeJoin" in line for line in lines) == 5
 
 
-def test_all_levels_from_one_aggregation_exchange(spark, data_dir, out_dir):
+def test_count_lines_are_read_once(spark, out_dir):
+    from inputs import count_line, inputs
+    run = HousingRun(spark, inputs(spark, block_counts=[count_line("20", "072025", "200010001001000", "3")]), out_dir)
+    run.count_lines()
+    del run.inputs.overrides["block_counts"]  # all that follows comes from the stored lines
+    assert run.block_table().count() == run.history().count() == 1
+
+
+def test_all_levels_from_one_expansion_of_summed_blocks(spark, data_dir, out_dir):
     from blockroll.operators import rollups
     run = HousingRun(spark, HousingRun.for_source(spark, os.path.join(data_dir, "sf0.001")).inputs, out_dir)
     plan = _plan(rollups.rollup_levels(rollups.with_level_keys(run.block_table(), run.small_bridge())))
-    # One scan of the stored block table, one Expand for the grouping sets and one
-    # exchange of partially aggregated rows; the CBSA bridge is broadcast.
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One scan of the stored block table, whose rows are summed by all keys together, then one
+    # Expand for the grouping sets and an exchange of partial sums; the CBSA bridge is broadcast.
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "Expand" in plan and "BroadcastHashJoin" in plan
