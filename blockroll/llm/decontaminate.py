@@ -205,10 +205,17 @@ def contaminated(texts: DataFrame, items: DataFrame, min_share: float = MIN_SHAR
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
                      item_column: str = "item_id") -> DataFrame:
-    """(doc_id, item_id, share) for every document that holds a benchmark item."""
-    numbered = docs.select(F.col(id_column).alias("row"), F.col(text).alias("text")).where("row is not null")
-    items = benchmark.select(F.col(item_column).alias("row"), F.col(text).alias("text")).where("row is not null")
-    return contaminated(numbered, items).select(F.col("row").alias(id_column), F.col("item").alias(item_column), "share")
+    """(doc_id, item_id, share) for every document that holds a benchmark item.
+
+    Each row is a document or item of its own, also where ids are null or repeat, and appears
+    under the id that it has. Null and empty texts and empty tables give nothing; other
+    columns are not read.
+    """
+    numbered = lambda df, c: stored(with_row_id(df.select(F.col(c).alias("id"), F.col(text).alias("text")), "row"))
+    texts, items = numbered(docs, id_column), numbered(benchmark, item_column)
+    named = lambda df, row, c: df.select(F.col("row").alias(row), F.col("id").alias(c))
+    return (contaminated(texts, items).join(named(texts, "row", id_column), "row").join(named(items, "item", item_column), "item")
+            .select(id_column, item_column, "share"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

@@ -54,9 +54,11 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return not (in_article and name == "header")
     if name in ARTICLE or name in ("body", "html") or "=" not in attributes:
         return False
-    # An article's header holds its title.
+    # An article's header holds its title, and its parts may be about anything: there a label
+    # counts only as a whole, so "share" marks an aside, but "share-price" doesn't.
+    words = re.compile(r"\s+" if in_article else r"[^a-z]+")
     return any(word in ASIDE_LABELS and not (in_article and word == "header") for m in LABELS.finditer(attributes)
-               for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+               for word in words.split((m[1] or m[2] or m[3] or "").lower()))
 
 
 def blocks(page: str) -> list[tuple[list[str], bool, bool]]:
