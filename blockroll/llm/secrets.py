@@ -3,7 +3,8 @@
 Three patterns find credentials that are written in a known way. The others are told from
 ordinary identifiers by two Markov models of characters, one of random strings and one of
 identifiers: a string is reported where the first explains it better, by the log-likelihood
-ratio per character. The models are trained from labelled samples.
+ratio per character. The models are trained from labelled samples: strings of known kinds and
+what the corpus itself holds.
 
 Everything runs as Spark expressions. Training brings the two tables of character pairs to the
 driver, whose size the alphabet fixes.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Kind, pattern, group that holds the secret, and its least length. In the order in which
@@ -27,6 +28,8 @@ MODEL_KIND = "model"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{6,}(?![A-Za-z0-9+/_=-])"
 SYMBOLS = 128
+WORDS = r"([A-Za-z]{3,12})[^A-Za-z]+([A-Za-z]{3,12})[^A-Za-z]+([A-Za-z]{3,12})"
+N_RANDOM = 20_000  # random strings made for training
 MIN_RATIO = 0.75  # log-likelihood ratio per pair of characters
 
 
@@ -92,15 +95,36 @@ def ratio(text: Column, model: list[float]) -> Column:
     return total
 
 
+def random_strings(spark: SparkSession, n: int = N_RANDOM, seed: str = "") -> DataFrame:
+    """``n`` random strings of 16 to 43 characters (column text), in equal parts of base64, letters
+    and digits, small letters and digits, and capitals and digits. The same for the same seed."""
+    digest = F.unhex(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256))
+    mixed = F.base64(digest)
+    plain = F.translate(mixed, "+/=", "")
+    kinds = F.array(mixed, plain, F.lower(plain), F.upper(plain))
+    return spark.range(n).select(F.substring(kinds[(F.col("id") % 4).cast("int")], F.lit(1), (16 + F.col("id") % 28).cast("int")).alias("text"))
+
+
+def identifiers(texts: DataFrame) -> DataFrame:
+    """One identifier (column text) for each text with three words in a row, made of them: in snake
+    case, camel case, as a path, with a date, or as a chain of words."""
+    a, b, c = (F.regexp_extract("text", WORDS, k) for k in (1, 2, 3))
+    day = F.concat(F.lit("2"), F.lpad(F.pmod(F.hash("text"), F.lit(10**7)).cast("string"), 7, "0"))
+    forms = F.array(F.lower(F.concat_ws("_", a, b, c)), F.concat(F.lower(a), F.initcap(b), F.initcap(c)), F.concat_ws("/", a, b, c),
+                    F.concat_ws("-", a, b, day), F.concat_ws("-", a, b, c), F.upper(F.concat_ws("_", a, b, c)))
+    return (texts.where(F.col("text").rlike(WORDS))
+            .select(forms[F.pmod(F.xxhash64("text"), F.lit(6)).cast("int")].alias("text")))
+
+
 def samples(texts: DataFrame) -> DataFrame:
-    """Labelled samples from a corpus (column text): what follows a credential's name is
-    random, and one ordinary word from each text is an identifier."""
+    """Labelled samples for a corpus (column text). Random are generated strings and what
+    follows a credential's name; identifiers are one word of each text, and one made of its words."""
     kind, pattern, group, least = PATTERNS[0]
-    random = (texts.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(group))).alias("text"))
-              .where(F.length("text") >= least).select("text", F.lit(True).alias("is_secret")))
-    ordinary = (texts.select(F.regexp_extract("text", ORDINARY, 0).alias("text")).where("text <> ''")
-                .select("text", F.lit(False).alias("is_secret")))
-    return random.union(ordinary)
+    assigned = (texts.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(group))).alias("text"))
+                .where(F.length("text") >= least))
+    ordinary = texts.select(F.regexp_extract("text", ORDINARY, 0).alias("text")).where("text <> ''")
+    return (random_strings(texts.sparkSession).union(assigned).withColumn("is_secret", F.lit(True))
+            .union(identifiers(texts).union(ordinary).withColumn("is_secret", F.lit(False))))
 
 
 def find_secrets(docs: DataFrame, model: list[float], text: str = "text", out: str = "secrets",
