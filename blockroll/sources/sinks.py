@@ -98,10 +98,11 @@ def write_table(df: DataFrame, name: str, location: str, partition_by: tuple[str
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
-def write_by_state(df: DataFrame, location: str, state_column: str = "state_code") -> None:
-    """Replaces only the state slices present in ``df`` (dynamic partition overwrite)."""
+def write_by_state(df: DataFrame, location: str, *more: str, state_column: str = "state_code") -> None:
+    """Replaces only the slices present in ``df`` (dynamic partition overwrite). A slice is a
+    state, or a part of one by the columns ``more``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(state_column).format("parquet").save(location))
+     .partitionBy(state_column, *more).format("parquet").save(location))
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
