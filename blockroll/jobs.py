@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockroll.operators import assignment, history, names
+from blockroll.operators import assignment, history, names, overlap
 from blockroll.plans import changes, neighbors, quality, reports, zones
 from blockroll.plans.run import HousingRun
 from blockroll.sources.delivery import read_delivery
@@ -311,6 +311,16 @@ def place_market_areas(spark: SparkSession, source_dir: str, radius_km: float =
     return zones.place_market_areas(_run(spark, source_dir), radius_km)
 
 
+def district_whole_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Housing of each school district in whole units that add up to its state's."""
+    return reports.district_whole_units(_run(spark, source_dir))
+
+
+def vintage_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks that any two releases share, and those that only one lists, per state and for the nation."""
+    return overlap.compare_releases(_run(spark, source_dir).release_sketches())
+
+
 def district_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Named school districts with the growth of their housing units, largest gain first."""
     return reports.district_growth_report(_run(spark, source_dir))

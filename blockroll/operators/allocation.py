@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockroll.functions.text import build_geoid, is_label_row, parse_double
@@ -26,3 +26,21 @@ def allocated_rollup(blocks: DataFrame, shares: DataFrame, code: str) -> DataFra
     split = blocks.join(shares, F.col("block_geoid_2020") == F.col("geoid"), "left")
     share = F.when(F.col("geoid").isNull(), F.lit(1.0)).otherwise(F.col("share"))
     return split.groupBy("state_code", code).agg(*[F.sum(F.col(m) * share).alias(m) for m in MEASURES])
+
+
+def whole_units(sums: DataFrame, within: str, code: str, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """``sums`` with whole ``measures`` that still add up within each ``within``.
+
+    Each area gets its measure rounded down, and the units that are then left in the whole go one
+    by one to the areas with the largest fractions (of equal ones to the smallest code, null
+    first). So every area is within one unit of its exact sum, which simple rounding can't
+    offer together with right totals. Fractions count to six decimals, as sums of shares are
+    exact to no more. ``sums`` has one row per area, of which a state has few.
+    """
+    area = Window.partitionBy(within)
+    exact = {m: F.round(m, 6).cast("decimal(24,6)") for m in measures}
+    parts = sums.select(within, code, *[F.floor(x).alias(m) for m, x in exact.items()],
+                        *[(x - F.floor(x)).alias(f"_part_{m}") for m, x in exact.items()])
+    left = {m: F.round(F.sum(f"_part_{m}").over(area), 0) for m in measures}
+    place = {m: F.row_number().over(area.orderBy(F.desc(f"_part_{m}"), F.asc_nulls_first(code))) for m in measures}
+    return parts.select(within, code, *[(F.col(m) + (place[m] <= left[m]).cast("int")).cast("long").alias(m) for m in measures])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blockroll.functions.growth import nan_to_null
 from blockroll.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
-from blockroll.sources.sinks import checkpoint_root
+from blockroll.sources.sinks import checkpoint_root, stored
 from blockroll.specs import PERCENTILE_METRICS
 
 # Distinct values one window task ranks; a group with more is cut into buckets.
@@ -129,8 +129,17 @@ def average_rank_desc(df: DataFrame, group: str, score: str, out: str = "rank",
     # Descending order of the score is ascending order of its negation (nulls last).
     per_score = (keyed.groupBy(group, "_sk").agg(F.count("*").alias("n"))
                  .withColumn("_neg", -F.col("_sk")))
-    ranked = rows_before(per_score, group, "_neg", rows_per_bucket).select(
-        F.col(group).alias("_g"), F.col("_sk").alias("_rk"),
-        (F.col("before") + (F.col("n") + F.lit(1)) / F.lit(2.0)).alias(out))
-    cond = (keyed[group] == ranked["_g"]) & keyed["_sk"].eqNullSafe(ranked["_rk"])
-    return keyed.join(ranked, cond, "left").drop("_g", "_rk", "_sk")
+    ranked = stored(rows_before(per_score, group, "_neg", rows_per_bucket).select(
+        F.col(group).alias("_g"), F.col("_sk").alias("_rk"), "n",
+        (F.col("before") + (F.col("n") + F.lit(1)) / F.lit(2.0)).alias(out)))
+    same = (keyed[group] == F.col("_g")) & keyed["_sk"].eqNullSafe(F.col("_rk"))
+    # Rows tied on one score would all meet in one join task. Scores with that many rows are
+    # few (at most rows / rows_per_bucket), so theirs are joined apart, without a shuffle.
+    crowded = ranked.where(F.col("n") > rows_per_bucket)
+    if crowded.isEmpty():
+        joined = keyed.join(ranked, same, "left")
+    else:
+        crowded = broadcast_if_small(crowded)
+        joined = (keyed.join(crowded, same, "left_anti").join(ranked.where(F.col("n") <= rows_per_bucket), same, "left")
+                  .unionByName(keyed.join(crowded, same)))
+    return joined.drop("_g", "_rk", "_sk", "n")

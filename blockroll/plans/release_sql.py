@@ -48,3 +48,22 @@ rounded AS (SELECT state_code, sduni20, {", ".join(f"round({c}, 6) AS {c}" for c
 SELECT state_code, sduni20, sduniname, HU_20, HU_24, HU_25, round(HU_25 - HU_20, 6) AS hg_20_25, round(HU_25 - HU_24, 6) AS hg_24_25,
   pow({R.ieee("HU_25", "HU_20")}, 1 / 5.33) - 1 AS cagr_20_25, {R.ieee("HU_25", "HU_24")} - 1 AS agr_25
 FROM rounded JOIN names USING (state_code, sduni20) ORDER BY hg_20_25 DESC, state_code, sduni20"""
+
+# What rounding down leaves of a state's total goes to the largest fractions.
+_EXACT = ", ".join(f"round({c}, 6)::DECIMAL(24, 6) AS {c}" for c in _MEASURES)
+_WHOLE = ", ".join(
+    f"(floor({c}) + CASE WHEN row_number() OVER (PARTITION BY state_code ORDER BY {c} - floor({c}) DESC, sduni20 NULLS FIRST)"
+    f" <= round(SUM({c} - floor({c})) OVER (PARTITION BY state_code)) THEN 1 ELSE 0 END)::BIGINT AS {c}" for c in _MEASURES)
+DISTRICT_WHOLE_UNITS_SQL = f"SELECT state_code, sduni20, {_WHOLE} FROM (SELECT state_code, sduni20, {_EXACT} FROM ({DISTRICT_ROLLUP_SQL}))"
+
+VINTAGE_OVERLAP_SQL = f"""WITH {_PARSED},
+listed AS (SELECT DISTINCT s AS state_code, vintage, block_geoid_2020 AS id
+  FROM (SELECT *, unnest([state_code, NULL]) AS s FROM parsed) WHERE block_geoid_2020 IS NOT NULL),
+pairs AS (SELECT b.state_code, a.vintage AS from_vintage, b.vintage AS to_vintage
+  FROM (SELECT DISTINCT state_code, vintage FROM listed) a JOIN (SELECT DISTINCT state_code, vintage FROM listed) b
+    ON a.state_code IS NOT DISTINCT FROM b.state_code AND a.vintage < b.vintage),
+found AS (SELECT p.*, l.id, bool_or(l.vintage = from_vintage) AS was, bool_or(l.vintage = to_vintage) AS is_now
+  FROM pairs p JOIN listed l ON l.state_code IS NOT DISTINCT FROM p.state_code AND l.vintage IN (from_vintage, to_vintage) GROUP BY ALL)
+SELECT state_code, from_vintage, to_vintage, COUNT(*) FILTER (WHERE was AND is_now)::BIGINT AS kept,
+  COUNT(*) FILTER (WHERE NOT was)::BIGINT AS new, COUNT(*) FILTER (WHERE NOT is_now)::BIGINT AS gone
+FROM found GROUP BY ALL"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blockroll.functions.growth import ieee_divide, is_number, nan_to_null, with_growth
 from blockroll.functions.text import build_geoid, is_label_row
-from blockroll.operators.allocation import allocated_rollup, block_shares
+from blockroll.operators.allocation import allocated_rollup, block_shares, whole_units
 from blockroll.operators.joins import broadcast_if_small
 from blockroll.plans.run import TABLE_NAMES, TOTALS, HousingRun
 from blockroll.specs import PERIODS
@@ -222,6 +222,11 @@ def district_rollup(run: HousingRun) -> DataFrame:
     return sums.withColumns(ratios)
 
 
+def district_whole_units(run: HousingRun) -> DataFrame:
+    """The counts of each school district in whole units that add up to its state's."""
+    return whole_units(district_rollup(run), "state_code", "sduni20")
+
+
 def district_growth_report(run: HousingRun) -> DataFrame:
     """Named school districts by the homes they gained since 2020.
 

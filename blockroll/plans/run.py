@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockroll.operators import assignment, blocks, counts, crosswalks, history, names, rollups
+from blockroll.operators import assignment, blocks, counts, crosswalks, history, names, overlap, rollups
 from blockroll.operators.indexes import PCTL_COLUMNS, Parent, area_indexes, index_columns
 from blockroll.operators.joins import broadcast_if_small
 from blockroll.sources.sinks import checkpoint_root, own_database, write_table
@@ -145,6 +145,10 @@ class HousingRun:
         """Every block's counts with the time in which they held."""
         return self.store("hu_block_history", lambda: history.block_history(self.count_lines()), ("state_code",))
 
+    def release_sketches(self) -> DataFrame:
+        """A small sketch of the blocks that each release lists in each state."""
+        return self.store("hu_release_sketches", lambda: overlap.release_sketches(self.count_lines()))
+
     def quarantine(self) -> DataFrame:
         """Count lines with a count that isn't a number."""
         return self.store("hu_block_quarantine", lambda: counts.unparsed_lines(self.count_lines()))

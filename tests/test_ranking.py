@@ -108,3 +108,14 @@ def test_buckets_of_many_bounds(spark):
     df = spark.createDataFrame([(v, bounds) for v in (-1, 0, 1, 190, 191, 192, 1500, 2997, 9999)], "v long, b array<long>")
     got = [r[0] for r in df.select(ranking._bucket_of(F.col("v"), F.col("b"))).collect()]
     assert got == [sum(b <= v for b in bounds) for v in (-1, 0, 1, 190, 191, 192, 1500, 2997, 9999)]
+
+
+def test_rows_tied_on_one_score_are_not_joined_in_one_task(spark):
+    # Of 900 rows of a hot group, 800 share a score and 50 have none.
+    rows = [("hot" if i < 900 else "cold", f"k{i}", 1.0 if i < 800 else None if i < 850 else float(i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g string, k string, s double").repartition(8)
+    whole = {r.k: r["rank"] for r in average_rank_desc(df, "g", "s").collect()}
+    split = average_rank_desc(df, "g", "s", rows_per_bucket=40)
+    assert {r.k: r["rank"] for r in split.collect()} == whole and len(whole) == 1000
+    tied = split.where("s = 1.0").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tied) == 8 and max(r["count"] for r in tied) < 200
