@@ -8,13 +8,19 @@ run of k consecutive segments differs in fewer than k bits in all. So the first
 agrees exactly, the first two differ in one bit at most, and so on. One side is keyed by the
 bits of such a chain, the other by every variant within its budgets; only pairs that meet
 are compared in full. A chain of two segments spans about 26 bits; where many fingerprints
-share those, the chain is extended by a third segment, to about 39 bits.
+share those, the chain is extended by a third segment, to about 39 bits. A family of near copies
+may crowd even there. Its members aren't compared with each other: each is listed under the
+values that lie half of max_distance away at most, and all under one value are linked to the
+smallest of them. Two fingerprints within max_distance always meet at a value between them, so
+no link between groups is lost, and the work grows with the members, not with their pairs.
 
 Copies share one fingerprint and are merged before any pair is formed.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -101,9 +107,33 @@ def _keyed(prints: DataFrame, name: str, max_distance: int, length: int, variant
                     changed.bitwiseAND(F.col("k.shorter")).alias("shorter")))
 
 
+def _family_links(members: DataFrame, max_distance: int, length: int) -> DataFrame:
+    """Links (a, b) that connect the fingerprints in ``members`` (b, start, key), which crowd in
+    their chains, as all links of up to ``max_distance`` bits would.
+
+    A value has at most a few thousand fingerprints near it, however large the family is.
+    """
+    near, far = max_distance // 2, -(-max_distance // 2)
+    masks = {start: mask for start, mask, _ in chain_keys(max_distance, length, False)}
+    # What may change outside the chain.
+    steps = [(start, mask, _signed(sum(1 << b for b in bits)), n) for start, mask in masks.items() for n in range(far + 1)
+             for bits in itertools.combinations([b for b in range(64) if not mask >> b & 1], n)]
+    steps = F.broadcast(members.sparkSession.createDataFrame(steps, "start int, mask long, flip long, n int"))
+    value = F.col("key").bitwiseOR(F.col("b").bitwiseAND(F.bitwise_not("mask"))).bitwiseXOR(F.col("flip"))
+    listed = (members.join(steps, "start").select("b", value.alias("value"))
+              .withColumn("bits", F.bit_count(F.col("b").bitwiseXOR(F.col("value")))).where(F.col("bits") <= far))
+    met = (listed.groupBy("value").agg(F.min(F.when(F.col("bits") <= near, F.col("b"))).alias("a"), F.collect_set("b").alias("all"))
+           .where((F.size("all") > 1) & F.col("a").isNotNull()))
+    return met.select("a", F.explode("all").alias("b")).where("a <> b").distinct()
+
+
 def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowd: int = CROWD) -> DataFrame:
     """Pairs (a, b) of the distinct fingerprints in ``prints`` (fp) that differ in up to
-    ``max_distance`` bits, each pair at least once."""
+    ``max_distance`` bits.
+
+    There is each such pair at least once, except in families where more than ``crowd``
+    fingerprints share a chain of three segments: there are enough pairs to connect the same ones.
+    """
     if max_distance == 0:
         return prints.select(F.col("fp").alias("a"), F.col("fp").alias("b")).limit(0)
     pairs, crowded = None, None
@@ -114,22 +144,19 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cro
         if crowded is not None:
             inside = crowded.select("start", F.col("key").alias("shorter"))
             exact, probes = (x.join(inside, ["start", "shorter"], "left_semi") for x in (exact, probes))
-        full = None
-        if length < last:
-            full = stored(exact.groupBy("start", "key").count().where(F.col("count") > crowd).select("start", "key"))
-            full = None if full.isEmpty() else full
-            if full is not None:
-                exact = exact.join(full, ["start", "key"], "left_anti")
+        crowded = stored(exact.groupBy("start", "key").count().where(F.col("count") > crowd).select("start", "key"))
+        some = not crowded.isEmpty()
+        if some:
+            exact = exact.join(crowded, ["start", "key"], "left_anti")
         # Neither side has a bound, and both look smaller to the planner than they are.
         met = (exact.drop("shorter").join(probes.drop("shorter").hint("merge"), ["start", "key"])
                .where((F.col("a") != F.col("b"))
                       & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
                .select("a", "b"))
         pairs = met if pairs is None else pairs.union(met)
-        crowded = full
-        if crowded is None:
-            break
-    return pairs
+        if not some:
+            return pairs
+    return pairs.union(_family_links(probes.join(crowded, ["start", "key"], "left_semi"), max_distance, last))
 
 
 def group_prints(signed: DataFrame, max_distance: int = MAX_DISTANCE, crowd: int = CROWD) -> DataFrame:
