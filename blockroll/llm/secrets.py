@@ -28,6 +28,7 @@ MODEL_KIND = "model"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{6,}(?![A-Za-z0-9+/_=-])"
 SYMBOLS = 128
+RUN = 256
 WORDS = r"([A-Za-z]{3,12})[^A-Za-z]+([A-Za-z]{3,12})[^A-Za-z]+([A-Za-z]{3,12})"
 N_RANDOM = 20_000  # random strings made for training
 MIN_RATIO = 0.75  # log-likelihood ratio per pair of characters
@@ -37,7 +38,8 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0)
     """start, end, kind and found (the group) for each match, leftmost first and without
     overlap. Places count code points; matches with a shorter group are left out.
 
-    What lies between the matches gives their places.
+    What lies between the matches gives their places. They are added up in runs of RUN matches,
+    so that a text with very many takes time in proportion to them.
     """
     step = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
                       lambda m, gap: F.struct(m.alias("m"), gap.alias("gap")))
@@ -54,8 +56,16 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0)
         one = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), s["g"].alias("found")))
         return F.struct(end.alias("at"), F.when(F.length(s["g"]) >= least, F.concat(done["all"], one))
                         .otherwise(done["all"]).alias("all"))
-    found = F.aggregate(F.filter(step, lambda s: s["m"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("all")), add, lambda done: done["all"])
+
+    def runs(steps: Column) -> Column:
+        last = F.greatest(F.floor((F.size(steps) - 1) / RUN).cast("int"), F.lit(0))
+        return F.aggregate(F.sequence(F.lit(0), last), F.array(F.struct(F.lit(0).alias("at"), none.alias("all"))),
+                           lambda done, i: F.concat(done, F.array(F.aggregate(
+                               F.slice(steps, i * RUN + 1, F.lit(RUN)),
+                               F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("all")), add))))
+    # The array around the steps gives them a name, so that they are found once.
+    found = F.transform(F.array(F.filter(step, lambda s: s["m"].isNotNull())), runs)[0]
+    found = F.flatten(F.transform(found, lambda run: run["all"]))
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
