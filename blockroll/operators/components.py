@@ -19,7 +19,8 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node's larger neighbours are tied to
     its smallest neighbour, then each node's smaller neighbours are. This takes a number of
     steps near the logarithm of the longest chain, and the edges never outgrow the links.
-    Edges stay distributed; each step's are stored, which keeps the lineage short.
+    Edges stay distributed, also in joins, where neither side is broadcast; each step's are
+    stored, which keeps the lineage short.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .distinct())
@@ -27,9 +28,9 @@ def components(links: DataFrame) -> DataFrame:
     while sign[0]:
         both = edges.union(edges.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(lowest.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(lowest, "u")
+        small = (large.join(lowest.hint("merge"), "u")
                  .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
                          F.col("m").alias("v")).distinct())
         edges = stored(small)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blockroll.functions.growth import ieee_divide
 from blockroll.operators import blocks, nearby
 from blockroll.operators.components import components
+from blockroll.operators.joins import spread
 from blockroll.operators.nearby import CELL, CUBE, XYZ
 from blockroll.plans.run import HousingRun
 from blockroll.sources.sinks import stored
@@ -58,17 +59,17 @@ def _dense_spots(spots: DataFrame, side: float, min_units: int) -> DataFrame:
     few in each cell, most are settled by the cells that lie within reach as a whole.
     """
     half = nearby.diagonal(side) / 2
-    cells = stored(spots.groupBy(*CUBE, *CELL).agg(F.sum("units").alias("cell_units"))
+    cells = spread(spots.groupBy(*CUBE, *CELL).agg(F.sum("units").alias("cell_units"))
                    .withColumn("middle", nearby.middle(side)))
     full = cells.where(F.col("cell_units") >= min_units).select(*CELL, F.lit(True).alias("is_full"))
-    rated = stored(spots.join(full, CELL, "left"))
+    rated = spread(spots.join(full, CELL, "left"))
     at = F.struct(*XYZ).alias("at")
-    reach = stored(nearby.around(rated.where("is_full is null").select("spot", at, *CUBE)).join(cells, CUBE)
+    reach = spread(nearby.around(rated.where("is_full is null").select("spot", at, *CUBE)).join(cells, CUBE)
                    .select("spot", "at", *CELL, "cell_units", nearby.distance("at", "middle").alias("far"))
                    .where(F.col("far") <= side + half))
     whole = F.col("far") + half <= side
     sure = reach.groupBy("spot").agg(F.coalesce(F.sum(F.when(whole, F.col("cell_units"))), F.lit(0)).alias("sure"))
-    open_ = stored(sure.where(F.col("sure") < min_units))
+    open_ = spread(sure.where(F.col("sure") < min_units))
     cut = (reach.where(~whole).join(open_.select("spot"), "spot", "left_semi").select("spot", "at", *CELL)
            .join(spots.select(*CELL, F.struct(*XYZ).alias("place"), "units"), CELL)
            .where(nearby.distance("at", "place") <= side).groupBy("spot").agg(F.sum("units").alias("more")))
@@ -81,15 +82,15 @@ def _linked_cells(dense: DataFrame, side: float) -> DataFrame:
     """cell_x, ..., and ``zone``, the same for all dense spots that chains of near ones link."""
     half = nearby.diagonal(side) / 2
     node = F.struct(*CELL)
-    cells = stored(dense.select(*CUBE, *CELL).distinct().withColumn("node", node).withColumn("middle", nearby.middle(side)))
+    cells = spread(dense.select(*CUBE, *CELL).distinct().withColumn("node", node).withColumn("middle", nearby.middle(side)))
     other = cells.select(*CUBE, F.col("node").alias("other"), F.col("middle").alias("other_middle"))
     far = nearby.distance("middle", "other_middle")
-    pairs = stored(nearby.around(cells.select("node", "middle", *CUBE)).join(other, CUBE).where("node < other")
+    pairs = spread(nearby.around(cells.select("node", "middle", *CUBE)).join(other, CUBE).where("node < other")
                    .select("node", "other", far.alias("far")).where(F.col("far") <= side + 2 * half))
 
     def zones(links: DataFrame) -> DataFrame:
         roots = components(links.select(F.col("node").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "of")
-        return stored(cells.join(roots, F.col("node") == F.col("of"), "left")
+        return spread(cells.join(roots, F.col("node") == F.col("of"), "left")
                       .select("node", *CELL, F.coalesce("root", "node").alias("zone")))
 
     sure = pairs.where(F.col("far") + 2 * half <= side).select("node", "other")
@@ -113,16 +114,16 @@ def new_development_clusters(run: HousingRun, radius_km: float = 2.0, min_units:
     """
     side = nearby.chord(radius_km)
     new = run.block_table().where("HU_20 = 0 and HU_25 > 0").select("state_code", "block_geoid_2020", "HU_25")
-    placed = stored(new.join(block_points(run), F.col("block_geoid_2020") == F.col("geoid")).drop("geoid"))
+    placed = spread(new.hint("merge").join(block_points(run), F.col("block_geoid_2020") == F.col("geoid")).drop("geoid"))
     spot = F.struct("lat", "lon").alias("spot")
-    spots = stored(nearby.with_cells(
+    spots = spread(nearby.with_cells(
         placed.groupBy("lat", "lon").agg(F.sum("HU_25").alias("units"), F.min("block_geoid_2020").alias("first_block"))
         .select(spot, "units", "first_block", *nearby.in_space(F.col("lat"), F.col("lon"))), side))
-    rated = stored(_dense_spots(spots, side, min_units))
+    rated = spread(_dense_spots(spots, side, min_units))
     dense = rated.where("is_dense")
-    zoned = stored(dense.join(_linked_cells(dense, side), CELL))
+    zoned = spread(dense.join(_linked_cells(dense, side), CELL))
     names = zoned.groupBy("zone").agg(F.min("first_block").alias("cluster_id"))
-    named = stored(zoned.join(names, "zone").drop("zone"))
+    named = spread(zoned.join(names, "zone").drop("zone"))
     half = nearby.diagonal(side) / 2
     cells = named.select(*CUBE, *CELL).distinct().withColumn("middle", nearby.middle(side))
     edge = (nearby.around(rated.where("not is_dense").select("spot", F.struct(*XYZ).alias("at"), *CUBE)).join(cells, CUBE)
@@ -132,7 +133,7 @@ def new_development_clusters(run: HousingRun, radius_km: float = 2.0, min_units:
             .groupBy("spot").agg(F.min(F.struct("far", "cluster_id"))["cluster_id"].alias("cluster_id")))
     member = named.select("spot", F.lit(True).alias("is_dense"), "cluster_id").union(
         edge.select("spot", F.lit(False).alias("is_dense"), "cluster_id"))
-    blocks_ = stored(placed.withColumn("spot", spot).join(member, "spot"))
+    blocks_ = spread(placed.withColumn("spot", spot).join(member, "spot"))
     totals = blocks_.groupBy("cluster_id").agg(F.count("*").alias("cluster_blocks"), F.sum("HU_25").alias("cluster_units"))
     return blocks_.join(totals, "cluster_id").select("state_code", "block_geoid_2020", "HU_25", "is_dense", "cluster_id",
                                                      "cluster_blocks", "cluster_units")
@@ -147,19 +148,19 @@ def place_market_areas(run: HousingRun, radius_km: float = 10.0) -> DataFrame:
     only the blocks of cells on its edge are measured one by one.
     """
     side = nearby.chord(radius_km)
-    placed = stored(run.block_table().select("state_code", "place", "block_geoid_2020", *COUNTS)
+    placed = spread(run.block_table().select("state_code", "place", "block_geoid_2020", *COUNTS)
                     .join(block_points(run), F.col("block_geoid_2020") == F.col("geoid")).drop("geoid", "block_geoid_2020"))
     mean = lambda c: (F.sum(F.col(c) * F.col("HU_25")) / F.sum("HU_25")).alias(f"center_{c}")
-    centers = stored(placed.where(F.col("place").isNotNull()).groupBy("state_code", "place")
+    centers = spread(placed.where(F.col("place").isNotNull()).groupBy("state_code", "place")
                      .agg(mean("lat"), mean("lon"), F.sum("HU_25").alias("homes")).where("homes > 0").drop("homes"))
     sums = lambda n: [n.alias("n_blocks"), *[F.sum(c).alias(c) for c in COUNTS]]
-    spots = stored(nearby.with_cells(placed.groupBy("lat", "lon").agg(*sums(F.count("*")))
+    spots = spread(nearby.with_cells(placed.groupBy("lat", "lon").agg(*sums(F.count("*")))
                                      .select("n_blocks", *COUNTS, *nearby.in_space(F.col("lat"), F.col("lon"))), side))
     cells = spots.groupBy(*CUBE, *CELL).agg(*sums(F.sum("n_blocks"))).withColumn("middle", nearby.middle(side))
     half = nearby.diagonal(side) / 2
     asked = nearby.with_cells(centers.select("state_code", "place", *nearby.in_space(F.col("center_lat"), F.col("center_lon"))), side)
     key = ["state_code", "place"]
-    reach = stored(nearby.around(asked.select(*key, F.struct(*XYZ).alias("at"), *CUBE)).join(cells, CUBE)
+    reach = spread(nearby.around(asked.select(*key, F.struct(*XYZ).alias("at"), *CUBE)).join(cells, CUBE)
                    .withColumn("far", nearby.distance("at", "middle")).where(F.col("far") <= side + half))
     whole = F.col("far") + half <= side
     cut = (reach.where(~whole).select(*key, "at", *CELL)

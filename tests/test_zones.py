@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from blockroll.operators import nearby
+from blockroll.operators.joins import spread
 from blockroll.plans import zones
 from blockroll.plans.run import HousingRun
 from inputs import count_line, inputs
@@ -55,6 +56,18 @@ def test_regions_for_blocks_that_the_remap_lacks(spark, out_dir):
     assert got == {voted: ("09190", "09190" + voted[5:], "tract"), near: ("09120", "09120" + near[5:], "nearest"), lost: (None, None, None)}
 
 
+def test_spots_are_never_broadcast(spark):
+    """However small their files are; dense spots are found from joins of spots with spots."""
+    side = nearby.chord(2.0)
+    at = spark.range(50).select((40 + F.col("id") / 100).alias("lat"), F.lit(-100.0).alias("lon"), F.lit(60).alias("units"))
+    spots = spread(nearby.with_cells(
+        at.select(F.struct("lat", "lon").alias("spot"), "units", *nearby.in_space(F.col("lat"), F.col("lon"))), side))
+    dense = zones._dense_spots(spots, side, 100)
+    plan = dense._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert dense.where("is_dense").count() == 50
+
+
 def test_clusters_of_new_blocks(spark, out_dir):
     """About 0.011 degrees of latitude are 1.2 km, so neighbours in a row are near, the next ones aren't."""
     at = lambda i, j=0.0: (40 + 0.011 * i, -100 + j)
