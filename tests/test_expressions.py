@@ -57,3 +57,13 @@ def test_text_repair_and_latin1(spark):
                     repair_text(F.col("b").cast("string")).alias("fixed")).first()
     assert row.latin == "Eña"
     assert row.fixed == "E?a"
+
+
+def test_release_of_a_count_file_needs_no_pattern_search(spark):
+    from blockroll.operators import counts
+    from inputs import count_line, table
+    lines = [count_line("20", stamp, "200010001001000", "3") for stamp in ("062022", "072024", "072025", "122024")]
+    lines += [(f"20_Kansas_072025{end}", *lines[0][1:]) for end in (".txt.gz", ".TXT", "")]
+    kept = counts.kept_lines(table(spark, "block_counts", lines))
+    assert sorted(r.vintage for r in kept.collect()) == ["20", "24", "25"]
+    assert "regexp" not in kept._jdf.queryExecution().optimizedPlan().toString().lower()
