@@ -79,3 +79,25 @@ def test_streams_before_the_first_delivery_are_empty(spark, data_dir):
     assert jobs.state_vintage_totals_stream(spark, landing, f"{root}/totals").count() == 0
     assert jobs.block_ingest_stream(spark, src, landing, f"{root}/blocks").count() == 0
     assert not os.path.exists(landing)
+
+
+def _lines(spark):
+    from inputs import count_line, table
+    return table(spark, "block_counts", [count_line(state, "072025", f"{state}0010001001{i:03d}", "3")
+                                         for state in ("01", "06", "20", "27", "29") for i in range(4)])
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+            for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+
+
+def test_a_batch_sent_again_rewrites_no_block(spark, out_dir):
+    from inputs import inputs
+    from blockroll.plans.run import HousingRun
+    from blockroll.streaming.upsert import BlockStore
+    store = BlockStore(spark, f"{out_dir}/store", HousingRun(spark, inputs(spark), f"{out_dir}/run").geographies())
+    assert store.upsert(_lines(spark), "1").count() == 20
+    before = _files(store.blocks_path)
+    assert store.upsert(_lines(spark), "2").count() == 0
+    assert _files(store.blocks_path) == before and store.blocks().count() == 20
