@@ -101,3 +101,12 @@ def test_a_batch_sent_again_rewrites_no_block(spark, out_dir):
     before = _files(store.blocks_path)
     assert store.upsert(_lines(spark), "2").count() == 0
     assert _files(store.blocks_path) == before and store.blocks().count() == 20
+
+
+def test_a_batch_of_the_totals_is_stored_whole(spark, out_dir):
+    from blockroll.streaming.ingest import StateVintageTotals
+    totals = StateVintageTotals(spark, out_dir)
+    totals.add(_lines(spark), "1")
+    # No folder for each state in it, as these would multiply the files that later batches read.
+    assert {os.path.dirname(f) for f in _files(f"{out_dir}/lines")} == {f"{out_dir}/lines/batch=1"}
+    assert {(r.n_lines, r.n_blocks, r.hu) for r in totals.current().collect()} == {(4, 4, 12)}
