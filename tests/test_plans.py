@@ -67,3 +67,27 @@ def test_all_levels_from_one_expansion_of_summed_blocks(spark, data_dir, out_dir
     # Expand for the grouping sets and an exchange of partial sums; the CBSA bridge is broadcast.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Expand" in plan and "BroadcastHashJoin" in plan
+
+
+def test_blocks_and_their_parts_come_from_stored_lines_without_a_shuffle(spark, data_dir, out_dir):
+    from blockroll.operators import blocks
+    run = HousingRun(spark, HousingRun.for_source(spark, os.path.join(data_dir, "sf0.001")).inputs, out_dir)
+    lines, places = run.identified_lines(), run.geographies()
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        table = _plan(blocks.blocks_of_lines(lines, lines.limit(0), places))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert "SortMergeJoin" in table
+    assert "Exchange hashpartitioning(block_geoid_2020" not in table and "Exchange hashpartitioning(line_key" not in table
+
+
+def test_only_rows_that_may_repeat_are_compared(spark):
+    from blockroll.operators.joins import drop_repeats
+    once = [(str(i), None if i % 2 else "a") for i in range(20)]
+    df = spark.createDataFrame(once, "id string, name string")
+    assert "Exchange" not in _plan(drop_repeats(df))
+    twice = df.unionByName(df.limit(5))
+    for most in (3, 100):
+        assert sorted(map(str, drop_repeats(twice, most).collect())) == sorted(map(str, df.collect()))
