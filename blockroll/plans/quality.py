@@ -172,7 +172,7 @@ def lookup_coverage(run: HousingRun) -> DataFrame:
 
 def block_parts_report(run: HousingRun) -> DataFrame:
     """Blocks delivered as several parts and how their parts changed across vintages."""
-    return blocks.part_changes(run.inputs.block_counts)
+    return blocks.part_changes(run.identified_lines())
 
 
 def level_total_conservation(run: HousingRun) -> DataFrame:

@@ -77,10 +77,12 @@ def test_blocks_and_their_parts_come_from_stored_lines_without_a_shuffle(spark,
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
     try:
         table = _plan(blocks.blocks_of_lines(lines, lines.limit(0), places))
+        parts = _plan(blocks.part_changes(lines))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     assert "SortMergeJoin" in table
     assert "Exchange hashpartitioning(block_geoid_2020" not in table and "Exchange hashpartitioning(line_key" not in table
+    assert "Exchange" not in parts and "Expand" not in parts
 
 
 def test_only_rows_that_may_repeat_are_compared(spark):
