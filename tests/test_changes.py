@@ -32,6 +32,20 @@ def test_history_keeps_each_state_of_a_block(spark, out_dir):
         assert sorted(map(str, held.collect())) == sorted(map(str, then.select(*held.columns).collect()))
 
 
+def test_blocks_of_two_releases_meet_once(spark):
+    columns = ["state_code", "block_geoid_2020", *changes.COMPARED, *changes.BLOCK_AREAS]
+    schema = ", ".join(f"{c} {'long' if c in changes.COMPARED else 'string'}" for c in columns)
+    table = lambda *rows: spark.createDataFrame([("20", i, hu, 0, hu, 0, i, zcta, None, None, None) for i, hu, zcta in rows], schema)
+    old = table((A, 1, "66749"), (B, 2, None), (None, 3, None), ("", 4, None))
+    new = table((A, 1, "66749"), (C, 2, "66750"), (None, 5, None), ("", 4, None))
+    found = changes.compared_blocks(old, new, 4)
+    assert {(r.block_geoid_2020, r.change, r.zcta_20) for r in found.collect()} == {
+        (B, "dropped", None), (C, "added", "66750"), (None, "restated", None)}
+    # One shuffle for each table, and no aggregation that sorts all blocks.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange ") == 2 and "Aggregate" not in plan
+
+
 def test_releases_differ_only_where_blocks_do(spark, out_dir):
     same = [count_line("29", "062022", C, "5"), count_line("20", "062022", A, "4"), count_line("20", "062022", None, "1")]
     old = [*same, count_line("20", "062022", D, "8"), count_line("20", "072024", A, "4", "1")]
