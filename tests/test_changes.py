@@ -32,6 +32,16 @@ def test_history_keeps_each_state_of_a_block(spark, out_dir):
         assert sorted(map(str, held.collect())) == sorted(map(str, then.select(*held.columns).collect()))
 
 
+def test_history_sums_lines_without_gathering_ids(spark, out_dir):
+    # Two parts come with one fetch, one of them again later.
+    lines = [count_line("20", "072024", A + "A", "6", "0", 5), count_line("20", "072024", A + "B", "7", "0", 5),
+             count_line("20", "072025", A + "B", "7", "0", 6)]
+    run = HousingRun(spark, inputs(spark, block_counts=lines), out_dir)
+    spans = history.block_history(run.identified_lines(), run.lines_without_id())
+    assert sorted((r.valid_from, r.HU_24, r.HU_25, r.block_part_recs) for r in spans.collect()) == [(day(5), 13, 0, 2), (day(6), 13, 7, 2)]
+    assert "collect_set" not in spans._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_blocks_of_two_releases_meet_once(spark):
     columns = ["state_code", "block_geoid_2020", *changes.COMPARED, *changes.BLOCK_AREAS]
     schema = ", ".join(f"{c} {'long' if c in changes.COMPARED else 'string'}" for c in columns)
