@@ -9,23 +9,25 @@ from blockroll.functions.text import build_geoid, is_label_row, parse_double
 from blockroll.specs import MEASURES
 
 
-def block_shares(raw: DataFrame, code: str) -> DataFrame:
-    """Lines of a correspondence file family as geoid, area code and ``share``, the part of
-    the block that lies in the area. Label rows go, exact repeats count once, and a share
-    that is no number is 0."""
-    rows = raw.where(~is_label_row(F.col("county"))).dropDuplicates()
-    return rows.select(build_geoid(F.col("county"), F.col("tract"), F.col("block")).alias("geoid"), code,
-                       F.coalesce(parse_double(F.col("afact2")), F.lit(0.0)).alias("share"))
+def block_shares(raw: DataFrame, code: str, parts: int, *more: str) -> DataFrame:
+    """Lines of a correspondence file family as geoid, area code, the columns ``more`` and ``share``, the
+    part of the block that lies in the area. Label rows go, exact repeats count once, and a share
+    that is no number is 0. Lines are dealt over ``parts`` partitions by geoid."""
+    geoid = build_geoid(F.col("county"), F.col("tract"), F.col("block"))
+    rows = raw.where(~is_label_row(F.col("county"))).withColumn("geoid", geoid).repartition(parts, "geoid").dropDuplicates()
+    return rows.select("geoid", code, *more, F.coalesce(parse_double(F.col("afact2")), F.lit(0.0)).alias("share"))
 
 
-def allocated_rollup(blocks: DataFrame, shares: DataFrame, code: str) -> DataFrame:
-    """The measures summed per state and area, each block split by its shares.
+def allocated_rollup(blocks: DataFrame, shares: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """The measures summed per state and the columns ``keys`` of ``shares``, each block split by its shares.
 
-    A block without a line goes whole to the null area of its state.
+    A block without a line goes whole to the null area of its state. Lines are as many as blocks but
+    small as files, so Spark would send them all to every executor; here both are dealt by block instead.
     """
-    split = blocks.join(shares, F.col("block_geoid_2020") == F.col("geoid"), "left")
+    split = (blocks.select("state_code", "block_geoid_2020", *MEASURES).repartition(parts, "block_geoid_2020")
+             .join(shares.hint("merge"), F.col("block_geoid_2020") == F.col("geoid"), "left"))
     share = F.when(F.col("geoid").isNull(), F.lit(1.0)).otherwise(F.col("share"))
-    return split.groupBy("state_code", code).agg(*[F.sum(F.col(m) * share).alias(m) for m in MEASURES])
+    return split.groupBy("state_code", *keys).agg(*[F.sum(F.col(m) * share).alias(m) for m in MEASURES])
 
 
 def whole_units(sums: DataFrame, within: str, code: str, measures: tuple[str, ...] = MEASURES) -> DataFrame:

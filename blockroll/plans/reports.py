@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockroll.functions.growth import ieee_divide, is_number, nan_to_null, with_growth
-from blockroll.functions.text import build_geoid, is_label_row
 from blockroll.operators.allocation import allocated_rollup, block_shares, whole_units
 from blockroll.operators.joins import broadcast_if_small
 from blockroll.plans.run import TABLE_NAMES, TOTALS, HousingRun
@@ -217,7 +216,8 @@ def new_block_growth(run: HousingRun) -> DataFrame:
 def district_rollup(run: HousingRun) -> DataFrame:
     """Housing of each school district, blocks split by the part that lies in the district."""
     code = "sduni20"
-    sums = allocated_rollup(run.block_table(), block_shares(run.inputs.block_district_raw, code), code)
+    parts = run.parts()
+    sums = allocated_rollup(run.block_table(), block_shares(run.inputs.block_district_raw, code, parts), parts, code)
     ratios = {p.ratio: ieee_divide(F.col(f"HU_{p.end}"), F.col(f"HU_{p.start}")) for p in PERIODS}
     return sums.withColumns(ratios)
 
@@ -233,15 +233,12 @@ def district_growth_report(run: HousingRun) -> DataFrame:
     A district's name is the smallest on the lines of its blocks in that state. Group quarters
     don't count, as few pupils live there.
     """
-    code, gain = "sduni20", "hg_20_25"
-    raw = run.inputs.block_district_raw
-    lines = (raw.where(~is_label_row(F.col("county")) & F.col(code).isNotNull() & F.col("sduniname").isNotNull())
-             .select(build_geoid(F.col("county"), F.col("tract"), F.col("block")).alias("geoid"), code, "sduniname").distinct())
-    blocks = run.block_table().select("state_code", "block_geoid_2020")
-    names = (lines.join(blocks, F.col("geoid") == F.col("block_geoid_2020"))
-             .groupBy("state_code", code).agg(F.min("sduniname").alias("sduniname")))
-    counts = [F.round(c, 6).alias(c) for c in ("HU_20", "HU_24", "HU_25")]
-    rows = district_rollup(run).select("state_code", code, *counts).join(names, ["state_code", code])
+    code, name, gain, parts = "sduni20", "sduniname", "hg_20_25", run.parts()
+    # A district has few names, so it is summed up by name first: blocks and lines meet only once.
+    by_name = allocated_rollup(run.block_table(), block_shares(run.inputs.block_district_raw, code, parts, name), parts, code, name)
+    rows = (by_name.where(F.col(code).isNotNull()).groupBy("state_code", code)
+            .agg(F.min(name).alias(name), *[F.round(F.sum(c), 6).alias(c) for c in ("HU_20", "HU_24", "HU_25")])
+            .where(F.col(name).isNotNull()))
     ratio = ieee_divide(F.col("HU_25"), F.col("HU_20"))
     return rows.select(
         "state_code", code, "sduniname", "HU_20", "HU_24", "HU_25",

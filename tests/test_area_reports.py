@@ -82,3 +82,15 @@ def test_late_lines_are_judged_by_the_earliest_line(spark, out_dir):
     assert {tuple(r) for r in store.alerts().collect()} == {(0, 0), (1, 1), (2, 0)}
     r = store.late_files().first()
     assert (r.first_fetched_at.day, r.first_late_at.day, r.n_late) == (2, 5, 4)
+
+
+def test_district_lines_meet_the_blocks_once(spark, out_dir):
+    # Made-up districts: D1 has two spellings and a line without a name, D2 has no name at all.
+    def line(block, code, name, share):
+        return ("block-sduni-ks.csv", "20001", "0001.00", block, code, name, "1", share)
+    counts = [count_line("20", "072025", f"20001000100100{i}", "10") for i in range(3)]
+    lines = [line("1000", "D1", "Zeta", "1"), line("1001", "D1", "Alma", "0.5"), line("1001", "D2", None, "0.5"), line("1002", "D1", None, "1")]
+    report = reports.district_growth_report(HousingRun(spark, inputs(spark, block_counts=counts, block_district_raw=lines), out_dir))
+    assert [(r.sduni20, r.sduniname, r.HU_25) for r in report.collect()] == [("D1", "Alma", 25.0)]
+    plan = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Join") == 1 and "BroadcastHashJoin" not in plan
