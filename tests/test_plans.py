@@ -93,3 +93,22 @@ def test_only_rows_that_may_repeat_are_compared(spark):
     twice = df.unionByName(df.limit(5))
     for most in (3, 100):
         assert sorted(map(str, drop_repeats(twice, most).collect())) == sorted(map(str, df.collect()))
+
+
+def test_rows_that_share_an_id_but_differ_are_kept(spark):
+    from blockroll.operators.joins import drop_repeats
+    df = spark.createDataFrame([("1", "a"), ("1", "b"), ("1", "b"), ("2", None), ("2", None)], "id string, name string")
+    for most in (0, 100):
+        found = drop_repeats(df, most, id_columns=("id",)).collect()
+        assert sorted(map(str, found)) == sorted(map(str, df.distinct().collect()))
+
+
+def test_block_table_reads_only_codes_and_names_of_crosswalks(spark, out_dir):
+    from inputs import count_line, inputs
+    place = ("block-place-ks.csv", "20001", "0001.00", "1000", "12345", "County", "Town", "10", "1.0", "2.0", "1", "1")
+    run = HousingRun(spark, inputs(spark, block_counts=[count_line("20", "072025", "200010001001000", "3")],
+                                   block_place_raw=[place]), out_dir)
+    assert [(r.place, r.placename) for r in run.block_table().collect()] == [("12345", "Town")]
+    assert not spark.catalog.tableExists(f"{run.database}.block_place")
+    assert run.crosswalk("place").first().intptlat == 1.0  # stored once it is asked for
+    assert spark.catalog.tableExists(f"{run.database}.block_place")
